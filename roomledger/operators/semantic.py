@@ -1,0 +1,175 @@
+"""A small semantic layer: tables joined by declared relationships, and
+measures aggregated at their home table's grain.
+
+A worksheet names dimension columns, measures and filters.  The layer joins
+only the tables those names need (a breadth-first path over the relationship
+graph from each measure's home table), and aggregates each measure after
+reducing its rows to distinct (dimensions, home key) pairs, so a one-to-many
+join elsewhere on the path can never multiply it.  Measures with different
+homes are computed separately and joined on the dimensions.
+
+Columns are addressed as ``"table.column"``.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _q(name: str) -> str:
+    """Internal column name of a qualified name 'table.column'."""
+    return name.replace(".", "__")
+
+
+@dataclass(frozen=True)
+class Relationship:
+    left: str
+    right: str
+    on: tuple[tuple[str, str], ...]  # (left column, right column) pairs, plain equality
+
+
+@dataclass(frozen=True)
+class Measure:
+    """``agg`` of ``column`` (a column of ``home``) at the grain of ``home``.
+
+    ``agg`` is one of count (rows of the home table), sum, avg, min, max.
+    """
+    name: str
+    home: str
+    agg: str = "count"
+    column: str | None = None
+    # A row filter for this measure only: qualified columns it reads, and a
+    # function building the predicate from a column getter.
+    where_cols: tuple[str, ...] = ()
+    where: Callable[[Callable[[str], Column]], Column] | None = None
+
+
+@dataclass
+class SemanticModel:
+    tables: dict[str, Callable[[], DataFrame]]
+    keys: dict[str, list[str]]
+    relationships: list[Relationship] = field(default_factory=list)
+
+    def _neighbours(self, table: str):
+        for rel in self.relationships:
+            if rel.left == table:
+                yield rel.right, rel, False
+            elif rel.right == table:
+                yield rel.left, rel, True
+
+    def join_path(self, start: str, needed: set[str]) -> list[tuple[str, Relationship, bool]]:
+        """Edges of a breadth-first tree from ``start`` that reaches every table in ``needed``."""
+        parent: dict[str, tuple[str, Relationship, bool] | None] = {start: None}
+        queue = deque([start])
+        while queue:
+            table = queue.popleft()
+            for other, rel, reverse in self._neighbours(table):
+                if other not in parent:
+                    parent[other] = (table, rel, reverse)
+                    queue.append(other)
+        edges: list[tuple[str, Relationship, bool]] = []
+        seen: set[str] = {start}
+        for target in sorted(needed):
+            if target not in parent:
+                raise ValueError(f"table {target!r} is not related to {start!r}")
+            chain = []
+            node = target
+            while node not in seen:
+                prev, rel, reverse = parent[node]
+                chain.append((node, rel, reverse))
+                seen.add(node)
+                node = prev
+            edges.extend(reversed(chain))
+        return edges
+
+    def _table(self, name: str) -> DataFrame:
+        df = self.tables[name]()
+        return df.select(*[F.col(c).alias(f"{name}__{c}") for c in df.columns])
+
+    def frame(self, home: str, needed: set[str]) -> DataFrame:
+        """The home table joined (inner) along the path to every needed table."""
+        df = self._table(home)
+        for table, rel, reverse in self.join_path(home, needed - {home}):
+            other = self._table(table)
+            if reverse:  # relationship declared as table -> parent
+                cond = [df[f"{rel.right}__{r}"] == other[f"{table}__{l}"] for l, r in rel.on]
+            else:
+                cond = [df[f"{rel.left}__{l}"] == other[f"{table}__{r}"] for l, r in rel.on]
+            df = df.join(other, reduce(lambda a, b: a & b, cond))
+        return df
+
+
+def _tables_of(names) -> set[str]:
+    return {n.split(".", 1)[0] for n in names}
+
+
+def worksheet(model: SemanticModel, dimensions: list[str], measures: list[Measure],
+              filters: dict[str, Callable[[Callable[[str], Column]], Column]] | None = None,
+              member_table: str | None = None, measure_filters: list[Column] | None = None,
+              sort: list[Column] | None = None) -> DataFrame:
+    """Aggregate ``measures`` by ``dimensions`` with grain-safe semantics.
+
+    ``filters`` maps a set of qualified column names (comma-joined) to a
+    function building a predicate from a column getter; a filter applies to
+    every measure's frame (row filters before aggregation).  When
+    ``member_table`` is given, every member of the dimensions in that table
+    appears (with zero counts) even without measure rows; otherwise only
+    groups with rows appear.  ``measure_filters`` apply after aggregation.
+    Output columns are the dimension column names (the part after the dot)
+    and the measure names.
+    """
+    filters = filters or {}
+    filter_cols = [c for key in filters for c in key.split(",")]
+    col = lambda name: F.col(_q(name))
+    dim_cols = [_q(d) for d in dimensions]
+    results = []
+    for m in measures:
+        needed = _tables_of(dimensions) | _tables_of(filter_cols) | _tables_of(m.where_cols) | {m.home}
+        df = model.frame(m.home, needed)
+        for build in filters.values():
+            df = df.filter(build(col))
+        if m.where is not None:
+            df = df.filter(m.where(col))
+        home_key = [f"{m.home}__{k}" for k in model.keys[m.home]]
+        value_cols = [f"{m.home}__{m.column}"] if m.column and f"{m.home}__{m.column}" not in home_key else []
+        grain = df.select(*dim_cols, *home_key, *value_cols).distinct()
+        if m.agg == "count":
+            agg = F.count(F.lit(1))
+        else:
+            agg = getattr(F, m.agg)(F.col(f"{m.home}__{m.column}"))
+        results.append(grain.groupBy(*dim_cols).agg(agg.alias(m.name)))
+    out = results[0]
+    for other in results[1:]:
+        out = _join_on_dims(out, other, dim_cols, "full")
+    if member_table is not None:
+        members = model._table(member_table)
+        for key, build in filters.items():
+            if _tables_of(key.split(",")) == {member_table}:
+                members = members.filter(build(col))
+        members = members.select(*dim_cols).distinct()
+        out = _join_on_dims(members, out, dim_cols, "left")
+        out = out.fillna(0, subset=[m.name for m in measures if m.agg == "count"])
+    for cond in measure_filters or []:
+        out = out.filter(cond)
+    out = out.select(*[F.col(_q(d)).alias(d.split(".", 1)[1]) for d in dimensions],
+                     *[m.name for m in measures])
+    if sort:
+        out = out.orderBy(*sort)
+    return out
+
+
+def _join_on_dims(left: DataFrame, right: DataFrame, dims: list[str], how: str) -> DataFrame:
+    if not dims:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in dims else F.col(c) for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in dims])
+    joined = left.join(r, cond, how)
+    merged = [F.coalesce(left[c], r[f"_r_{c}"]).alias(c) for c in dims]
+    rest = [c for c in left.columns if c not in dims] + [c for c in right.columns if c not in dims]
+    return joined.select(*merged, *rest)
