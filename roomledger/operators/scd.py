@@ -112,7 +112,7 @@ def versioned_merge_batch(target: DataFrame, batch: DataFrame, key: str, tracked
     inserted.  Keys with only expired versions, and unchanged ones, stay.
     """
     batch = batch.distinct()
-    assert_unique_keys(batch.select(key, "effective_date"), [key], "versioned batch")
+    assert_unique_keys(batch, [key], "versioned batch")
     b = batch.select(F.col(key).alias("_b_key"), *[F.col(c).alias(f"_b_{c}") for c in tracked],
                      F.col("effective_date").alias("_b_eff"))
     joined = target.join(b, target[key] == b["_b_key"], "left")

@@ -202,7 +202,9 @@ def late_booking_load(wh: Warehouse, listing_id: int | None = None) -> DataFrame
 def append_new_reviews(wh: Warehouse, reviews: DataFrame, fact_path: str) -> int:
     """Append fact rows of reviews whose id is not loaded yet; one atomic write per run.
 
-    Returns the number of review ids added (0 when the run was already loaded).
+    Returns the number of reviews of the run not yet in the fact.  Reviews
+    that yield no fact row (bad date, unknown listing) stay candidates, so a
+    listing that arrives later still gets its reviews.
     """
     spark = wh.spark
     new = reviews.dropDuplicates(["id"])
@@ -261,3 +263,36 @@ def change_run(wh: Warehouse, state_dir: str | None = None) -> DataFrame:
     maint.put("time_dim", insert_only(maint.table("time_dim"), missing_days(maint), ["time_id"]))
     load_late_bookings(maint, maint.table("listing_history"))
     return summary(maint, ["host_current", "listing_history", "time_dim", "booking_fact"])
+
+
+def history_validity(history: DataFrame) -> DataFrame:
+    """Per listing: versions, current versions, first and last effective date, and
+    the number of version pairs whose closed validity ranges intersect.
+
+    Pairs are counted by a sweep, not by pairing rows: with valid ranges
+    sorted by start, range j meets every earlier range except those that end
+    before j starts, so pairs = sum over j of (earlier starts - earlier ends).
+    Empty ranges (expiry before effect) meet nothing.  The window is per
+    listing and holds two events per version.
+    """
+    from pyspark.sql import Window
+
+    valid = history.filter(F.col("expire_date") >= F.col("effective_date"))
+    events = (valid.select("listing_id", F.col("effective_date").alias("t"), F.lit(0).alias("kind"))
+              .unionByName(valid.select("listing_id", F.col("expire_date").alias("t"), F.lit(1).alias("kind"))))
+    w = (Window.partitionBy("listing_id").orderBy("t", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = events.withColumns({"starts": F.sum(1 - F.col("kind")).over(w), "ends": F.sum("kind").over(w)})
+    pairs = (swept.filter(F.col("kind") == 0).groupBy("listing_id")
+             .agg(F.sum(F.col("starts") - 1 - F.col("ends")).alias("overlaps")))
+    summary_rows = history.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.count_if(F.col("current_flag") == CURRENT).alias("n_current"),
+        F.min("effective_date").alias("first_effective"), F.max("effective_date").alias("last_effective"))
+    return (summary_rows.join(pairs, "listing_id", "left")
+            .select("listing_id", "n_versions", "n_current", "first_effective", "last_effective",
+                    F.coalesce("overlaps", F.lit(0)).cast("long").alias("overlaps")))
+
+
+def scd2_validity_check(wh: Warehouse) -> DataFrame:
+    return history_validity(listing_scd2_apply(wh.fork("validity")))

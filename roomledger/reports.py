@@ -265,6 +265,10 @@ def listing_scd2_apply(spark, source_dir):
     return maintenance.listing_scd2_apply(warehouse(spark, source_dir).fork("listing-history"))
 
 
+def scd2_validity_check(spark, source_dir):
+    return maintenance.scd2_validity_check(warehouse(spark, source_dir))
+
+
 def listing_history_restart(spark, source_dir, state_dir: str | None = None, max_batches: int | None = None):
     wh = warehouse(spark, source_dir).fork("listing-batches")
     return maintenance.listing_history_restart(wh, state_dir, max_batches)

@@ -97,8 +97,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    # The parser hands an unquoted empty field over as the null marker and a
+    # quoted one as the empty value; the two must differ for '' to survive,
+    # so the reading side's null marker is a NUL character (a field holding
+    # exactly one NUL would also read as null).
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     opts["mode"] = "FAILFAST"
     return spark.read.schema(schema).options(**opts).csv(path)
 

@@ -13,11 +13,12 @@ def stream_source(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A source table read as a file stream with its declared schema.
 
-    The table may be one Parquet file or a folder of them; the path is given
-    as a pattern so both forms work.  New files appearing later are new data.
+    The table may be one Parquet file or a folder (of any depth) of them; the
+    path is given as a pattern so both forms work.  New files appearing later
+    are new data.
     """
     path = f"{folder.rstrip('/')}/{name}.parque[t]"
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -9,7 +9,7 @@ from roomledger.functions import parse_ymd
 from roomledger.operators.scd import overwrite
 from roomledger.plans.dims import HOST_ATTRS
 from roomledger.plans.maintenance import latest_host_updates
-from roomledger.sources.store import materialise
+from roomledger.sources.store import materialise, table_exists
 from roomledger.sources.tables import listing_rows
 from roomledger.streaming.common import VersionedSink, ids_absent, stream_source, upsert_by_key
 
@@ -33,8 +33,12 @@ def host_updates_stream(spark: SparkSession, source_dir: str, out_dir: str,
     their latest update.  The result equals applying the whole feed at once,
     whatever the split into batches and the arrival order.
     """
-    scraped = materialise(listing_rows(spark, source_dir).select("host_id", *HOST_ATTRS).distinct(),
-                          f"{out_dir}/scraped")
+    scraped_path = f"{out_dir}/scraped"
+    if table_exists(spark, scraped_path):  # a restart reuses the base written by the first start
+        scraped = spark.read.parquet(scraped_path)
+    else:
+        scraped = materialise(listing_rows(spark, source_dir).select("host_id", *HOST_ATTRS).distinct(),
+                              scraped_path)
     latest_sink = VersionedSink(spark, f"{out_dir}/latest")
     hosts_sink = VersionedSink(spark, f"{out_dir}/hosts")
 
@@ -105,7 +109,6 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str,
     quarantine = f"{out_dir}/quarantine"
 
     def existing(path: str):
-        from roomledger.sources.store import table_exists
         return spark.read.parquet(path) if table_exists(spark, path) else None
 
     def ingest(batch: DataFrame, batch_id: int) -> None:

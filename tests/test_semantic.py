@@ -1,0 +1,34 @@
+"""The semantic layer joins only needed tables and never multiplies a measure."""
+
+
+from roomledger.operators.semantic import Measure, Relationship, SemanticModel, worksheet
+
+
+def _model(spark):
+    facts = spark.createDataFrame([(1, 10, 100), (2, 10, 100), (3, 20, 200)], "fact_id int, listing int, place int")
+    # listing 10 has two rows in the bridge: a plain join would double its facts
+    bridge = spark.createDataFrame([(10, "x"), (10, "y"), (20, "x")], "listing int, tag string")
+    places = spark.createDataFrame([(100, "north"), (200, "south"), (300, "east")], "place int, region string")
+    tables = {"facts": lambda: facts, "bridge": lambda: bridge, "places": lambda: places}
+    keys = {"facts": ["fact_id"], "bridge": ["listing", "tag"], "places": ["place"]}
+    rels = [Relationship("facts", "places", (("place", "place"),)),
+            Relationship("facts", "bridge", (("listing", "listing"),))]
+    return SemanticModel(tables, keys, rels)
+
+
+def test_home_grain_counts(spark):
+    model = _model(spark)
+    out = worksheet(model, ["places.region"], [Measure("n_facts", "facts"), Measure("n_tags", "bridge")],
+                    member_table="places")
+    got = {r.region: (r.n_facts, r.n_tags) for r in out.collect()}
+    assert got == {"north": (2, 2), "south": (1, 1), "east": (0, 0)}
+
+
+def test_filters_and_only_needed_tables(spark):
+    model = _model(spark)
+    assert [t for t, _, _ in model.join_path("facts", {"places"})] == ["places"]
+    out = worksheet(model, ["bridge.tag"], [Measure("n_facts", "facts")],
+                    {"places.region": lambda col: col("places.region") == "north"})
+    assert {r.tag: r.n_facts for r in out.collect()} == {"x": 2, "y": 2}
+    avg = worksheet(model, ["places.region"], [Measure("avg_place", "facts", "avg", "place")])
+    assert {r.region: r.avg_place for r in avg.collect()} == {"north": 100.0, "south": 200.0}
