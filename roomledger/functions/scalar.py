@@ -43,9 +43,15 @@ def price_full_amount(price) -> Column:
 
 
 def parse_ymd(text) -> Column:
-    """A 'yyyy-MM-dd' text as a date; null when null or in any other form."""
+    """A 'yyyy-MM-dd' text as a date; null when null or in any other form.
+
+    The cast accepts looser forms ('2025-3-1', a time suffix, blanks); the
+    date is kept only when its canonical text equals the input, which holds
+    exactly for four-digit years with two-digit month and day.
+    """
     t = _col(text)
-    return F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    day = t.try_cast("date")
+    return F.when(day.cast("string") == t, day)
 
 
 def whole_word(text, word: str) -> Column:

@@ -71,10 +71,18 @@ def listing_attributes(wh: Warehouse) -> DataFrame:
     return keyed.withColumnRenamed("id", "listing_id")
 
 
+@table_builder("listing_attributes")
+def build_listing_attributes(wh: Warehouse) -> DataFrame:
+    return listing_attributes(wh)
+
+
 @table_builder("booking_fact", partition_by=["year"])
 def build_booking_fact(wh: Warehouse) -> DataFrame:
     days = calendar_triples(wh)
-    fact = days.join(listing_attributes(wh), ["listing_id", "available"])
+    # The listing side is written first, so the planner knows its real size:
+    # small, it is broadcast and the calendar keeps its own partitioning;
+    # large, the join sort-merges on (listing_id, available).
+    fact = days.join(wh.table("listing_attributes"), ["listing_id", "available"])
     tdim = time_dim_small(wh).select("date", "time_id", "year", F.col("month").alias("month_name"), "day")
     fact = fact.join(tdim, "date", "left")
     return fact.select(
