@@ -88,6 +88,18 @@ class SemanticModel:
             edges.extend(reversed(chain))
         return edges
 
+    def fans_out(self, home: str, needed: set[str]) -> bool:
+        """Whether joining ``home`` to ``needed`` can repeat a home row.
+
+        A step towards a table on its full key is many-to-one and cannot; any
+        other step can.
+        """
+        for table, rel, reverse in self.join_path(home, needed - {home}):
+            cols = {l for l, _ in rel.on} if reverse else {r for _, r in rel.on}
+            if cols != set(self.keys[table]):
+                return True
+        return False
+
     def _table(self, name: str) -> DataFrame:
         df = self.tables[name]()
         return df.select(*[F.col(c).alias(f"{name}__{c}") for c in df.columns])
@@ -138,7 +150,10 @@ def worksheet(model: SemanticModel, dimensions: list[str], measures: list[Measur
             df = df.filter(m.where(col))
         home_key = [f"{m.home}__{k}" for k in model.keys[m.home]]
         value_cols = [f"{m.home}__{m.column}"] if m.column and f"{m.home}__{m.column}" not in home_key else []
-        grain = df.select(*dim_cols, *home_key, *value_cols).distinct()
+        grain = df.select(*dim_cols, *home_key, *value_cols)
+        if model.fans_out(m.home, needed):
+            # reduce to one row per home row and dimension group before aggregating
+            grain = grain.distinct()
         if m.agg == "count":
             agg = F.count(F.lit(1))
         else:

@@ -85,7 +85,9 @@ def build_booking_fact(wh: Warehouse) -> DataFrame:
     fact = days.join(wh.table("listing_attributes"), ["listing_id", "available"])
     tdim = time_dim_small(wh).select("date", "time_id", "year", F.col("month").alias("month_name"), "day")
     fact = fact.join(tdim, "date", "left")
-    return fact.select(
+    # Sorted by day inside each write task, so Parquet row-group statistics
+    # prune date windows on top of the year partitions.
+    return fact.sortWithinPartitions("year", "date").select(
         F.monotonically_increasing_id().alias("booking_id"),
         "listing_id", "date",
         F.coalesce("time_id", F.date_format("date", "yyyyMMdd").cast("int")).alias("time_id"),

@@ -27,6 +27,8 @@ def test_home_grain_counts(spark):
 def test_filters_and_only_needed_tables(spark):
     model = _model(spark)
     assert [t for t, _, _ in model.join_path("facts", {"places"})] == ["places"]
+    assert not model.fans_out("facts", {"places"}) and model.fans_out("facts", {"bridge"})
+    assert model.fans_out("places", {"facts"})
     out = worksheet(model, ["bridge.tag"], [Measure("n_facts", "facts")],
                     {"places.region": lambda col: col("places.region") == "north"})
     assert {r.tag: r.n_facts for r in out.collect()} == {"x": 2, "y": 2}
