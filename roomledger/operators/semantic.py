@@ -138,7 +138,10 @@ def worksheet(model: SemanticModel, dimensions: list[str], measures: list[Measur
     """
     filters = filters or {}
     filter_cols = [c for key in filters for c in key.split(",")]
-    col = lambda name: F.col(_q(name))
+
+    def col(name: str) -> Column:
+        return F.col(_q(name))
+
     dim_cols = [_q(d) for d in dimensions]
     results = []
     for m in measures:

@@ -42,6 +42,47 @@ def neighbourhood_occupancy(wh: Warehouse) -> DataFrame:
             .withColumn("occupancy", F.col("booked_days").cast("double") / F.col("listing_days")))
 
 
+def superhost_occupancy(wh: Warehouse) -> DataFrame:
+    """Booked share of listing-days per host superhost flag and month.
+
+    Listing-days come reduced per listing and month; a listing whose rows
+    carry both flags (a re-scrape) counts under each, a missing flag is its
+    own group.
+    """
+    per_listing = listing_month_occupancy(wh).drop("occupancy")
+    flags = listing_rows(wh).select(F.col("id").alias("listing_id"), "host_is_superhost").distinct()
+    return (per_listing.join(flags, "listing_id")
+            .groupBy("host_is_superhost", "year", "month")
+            .agg(F.sum("days").alias("listing_days"), F.sum("booked_days").alias("booked_days"))
+            .withColumn("occupancy", F.col("booked_days").cast("double") / F.col("listing_days")))
+
+
+def room_type_revenue(wh: Warehouse) -> DataFrame:
+    """Booked nights, revenue and average nightly price per city, room type and month.
+
+    Revenue is the calendar's own nightly price (whole amount) of each booked
+    calendar row, exact repeats counted once; the average is over nights
+    with a price.  Nights are summed per listing and month before the
+    listing-sized attributes join; a listing with several cities or room
+    types across its rows counts under each combination.
+    """
+    booked = (wh.source("calendar_days").filter(F.col("available") == "f").dropDuplicates()
+              .select("listing_id", parse_ymd("date").alias("date"), price_full_amount("price").alias("nightly"))
+              .filter(F.col("date").isNotNull()))
+    per_listing = (booked.groupBy("listing_id", F.year("date").alias("year"), F.month("date").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("_nights"), F.sum("nightly").alias("_revenue"),
+                        F.count("nightly").alias("_priced")))
+    places = listing_locations(wh).select("id", "city")
+    kinds = listing_rows(wh).select("id", "room_type")
+    attrs = places.join(kinds, "id").distinct().withColumnRenamed("id", "listing_id")
+    return (per_listing.join(attrs, "listing_id")
+            .groupBy("city", "room_type", "year", "month")
+            .agg(F.sum("_nights").alias("booked_nights"), F.sum("_revenue").alias("revenue"),
+                 F.sum("_priced").alias("_priced"))
+            .select("city", "room_type", "year", "month", "booked_nights", "revenue",
+                    F.try_divide(F.col("revenue").cast("double"), F.col("_priced")).alias("avg_nightly_price")))
+
+
 def host_portfolio_revenue(wh: Warehouse) -> DataFrame:
     per_listing = (booked_facts(wh).groupBy("listing_id")
                    .agg(F.count(F.lit(1)).alias("_days"), F.sum("sale_total").alias("_rev")))

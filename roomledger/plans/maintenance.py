@@ -198,6 +198,29 @@ def late_booking_load(wh: Warehouse, listing_id: int | None = None) -> DataFrame
     return load_late_bookings(maint, versions, listing_id)
 
 
+def facts_with_validity(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Booking facts with the validity range of the listing version each one
+    points at, newest day first.
+
+    The history is listing-sized and joins many-to-one on its key; adaptive
+    execution broadcasts it when it is measured small, and otherwise splits
+    the hot listing's fact partitions of the sort-merge join.
+    """
+    versions = history.select("listing_dim_id", "effective_date", "expire_date", "current_flag")
+    return (facts.join(versions, "listing_dim_id", "left")
+            .select("booking_id", "listing_id", "date", "available", "sale_total", "listing_dim_id",
+                    "effective_date", "expire_date", "current_flag")
+            .orderBy(F.col("date").desc(), F.col("booking_id").desc()))
+
+
+def scd2_fact_check(wh: Warehouse) -> DataFrame:
+    """Every booking fact after listing history and the late load, with its version's validity range."""
+    maint = wh.fork("fact-check")
+    history = listing_scd2_apply(maint)
+    load_late_bookings(maint, history)
+    return facts_with_validity(maint.table("booking_fact"), history)
+
+
 # -- incremental review facts -------------------------------------------------
 def append_new_reviews(wh: Warehouse, reviews: DataFrame, fact_path: str) -> int:
     """Append fact rows of reviews whose id is not loaded yet; one atomic write per run.
@@ -231,10 +254,9 @@ def missing_days(wh: Warehouse) -> DataFrame:
 
 
 def summary(wh: Warehouse, names: list[str]) -> DataFrame:
-    """(table_name, rows, path) of written tables."""
-    spark = wh.spark
-    frames = [spark.read.parquet(wh.tables()[n]).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows", F.lit(wh.tables()[n]).alias("path"))
+    """(table_name, rows, path) of written tables; ``path`` lists the table's folders."""
+    frames = [wh.table(n).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows", F.lit(",".join(wh.folders(n))).alias("path"))
               for n in names]
     out = frames[0]
     for f in frames[1:]:

@@ -5,6 +5,11 @@ own root folder (inside the cluster's shared ``spark.checkpoint.dir``) and
 hands out DataFrames that read the written table.  Writing matters twice:
 surrogate keys are fixed once written (a re-run task cannot renumber rows),
 and downstream plans start from a short lineage.
+
+A table is one base folder plus the folders appended to it since; readers
+get the union of them.  Appending therefore never rewrites what is
+already written, and a fork can add rows to a table it shares with its
+parent without copying it.
 """
 
 from __future__ import annotations
@@ -45,6 +50,7 @@ class Warehouse:
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.as_of = as_of
         self._paths: dict[str, str] = {}
+        self._appended: dict[str, tuple[str, ...]] = {}
         self._serial = itertools.count(1)
 
     @classmethod
@@ -82,49 +88,53 @@ class Warehouse:
             path = self.new_path(name)
             materialise(df, path, partition_by)
             self._paths[name] = path
-        return self.spark.read.parquet(self._paths[name])
+        base, *parts = self.folders(name)
+        out = self.spark.read.parquet(base)
+        for part in parts:
+            out = out.unionByName(self.spark.read.parquet(part))
+        return out
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up table ``name``: its base, then every appended part."""
+        return [self._paths[name], *self._appended.get(name, ())]
 
     def put(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
         path = self.new_path(name)
         out = materialise(df, path, partition_by)
         self._paths[name] = path
+        self._appended.pop(name, None)
         return out
 
     def fork(self, label: str = "maintenance") -> "Warehouse":
         """A new warehouse under its own root that starts from this one's written tables.
 
-        Reads share the parent's files; the first append to a shared table
-        copies it into the fork, so the parent never changes.
+        Reads share the parent's files; rows the fork appends go to folders
+        under the fork's root, so the parent never changes.
         """
         child = Warehouse(self.spark, self.source_dir, warehouse_root(self.spark, label), self.as_of)
         child._paths = dict(self._paths)
+        child._appended = dict(self._appended)
         return child
 
-    def owns(self, name: str) -> bool:
-        return self._paths.get(name, "").startswith(self.root + "/")
-
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to table ``name`` as one all-or-nothing write."""
-        from roomledger.sources.store import append_table
+        """Append rows to table ``name`` as one all-or-nothing write of a new part folder."""
         partition_by = _BUILDERS.get(name, (None, None))[1]
-        if not self.owns(name):
-            self.put(name, self.table(name), partition_by)
-        append_table(df.select(*self.table(name).columns), self._paths[name], partition_by)
+        path = self.new_path(name)
+        materialise(df.select(*self.table(name).columns), path, partition_by)
+        self._appended[name] = (*self._appended.get(name, ()), path)
 
     def alias(self, name: str, other: str) -> None:
         """Point ``name`` at the current version of ``other`` (the old version stays on disk)."""
         self._paths[name] = self._paths[other]
+        self._appended[name] = self._appended.get(other, ())
 
-    def path_of(self, name: str) -> str:
-        self.table(name)
-        return self._paths[name]
-
-    def tables(self) -> dict[str, str]:
-        return dict(self._paths)
+    def tables(self) -> dict[str, list[str]]:
+        """Every written table with its folders."""
+        return {name: self.folders(name) for name in self._paths}
 
 
-def build_all(wh: Warehouse, names: list[str] | None = None) -> dict[str, str]:
+def build_all(wh: Warehouse, names: list[str] | None = None) -> dict[str, list[str]]:
     """Build every registered table (or ``names``) and return their paths."""
     for name in names or list(_BUILDERS):
         wh.table(name)

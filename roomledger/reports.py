@@ -265,6 +265,10 @@ def listing_scd2_apply(spark, source_dir):
     return maintenance.listing_scd2_apply(warehouse(spark, source_dir).fork("listing-history"))
 
 
+def scd2_fact_check(spark, source_dir):
+    return maintenance.scd2_fact_check(warehouse(spark, source_dir))
+
+
 def scd2_validity_check(spark, source_dir):
     return maintenance.scd2_validity_check(warehouse(spark, source_dir))
 
@@ -334,6 +338,14 @@ def neighbourhood_occupancy(spark, source_dir):
     return analytics.neighbourhood_occupancy(warehouse(spark, source_dir))
 
 
+def superhost_occupancy(spark, source_dir):
+    return analytics.superhost_occupancy(warehouse(spark, source_dir))
+
+
+def room_type_revenue(spark, source_dir):
+    return analytics.room_type_revenue(warehouse(spark, source_dir))
+
+
 def host_portfolio_revenue(spark, source_dir):
     return analytics.host_portfolio_revenue(warehouse(spark, source_dir))
 

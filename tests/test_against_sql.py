@@ -54,6 +54,8 @@ CHECKED = {
     "listing_month_occupancy": reports.listing_month_occupancy,
     "neighbourhood_occupancy": reports.neighbourhood_occupancy,
     "host_portfolio_revenue": reports.host_portfolio_revenue,
+    "superhost_occupancy": reports.superhost_occupancy,
+    "room_type_revenue": reports.room_type_revenue,
     "reviews_by_month": reports.reviews_by_month,
     "change_detect": reports.change_detect,
     "scd2_delta_union": reports.scd2_delta_union,

@@ -85,3 +85,45 @@ def test_incremental_reviews_equal_full_build(spark, scratch):
     got = spark.read.parquet(path).select(*cols)
     want = wh.table("review_fact").select(*cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_appends_leave_shared_table_files_alone(spark):
+    wh = Warehouse.shared(spark, sample("sf0.01"))
+    base = wh.folders("booking_fact")
+    maint = wh.fork("test-append")
+    extra = wh.table("booking_fact").limit(3)
+    maint.append("booking_fact", extra)
+    maint.append("booking_fact", extra)
+    assert maint.folders("booking_fact")[0] == base[0]
+    assert len(maint.folders("booking_fact")) == len(base) + 2
+    assert maint.table("booking_fact").count() == wh.table("booking_fact").count() + 6
+    assert wh.folders("booking_fact") == base
+
+
+def test_facts_with_validity_on_hand_rows(spark):
+    D = dt.date
+    facts = spark.createDataFrame(
+        [(1, 10, D(2025, 3, 2), "f", 80, 100), (2, 10, D(2025, 5, 2), "f", 95, 101),
+         (3, 11, D(2025, 3, 2), "t", 50, 102), (4, 10, D(2025, 5, 2), "t", 95, 101)],
+        "booking_id long, listing_id long, date date, available string, sale_total int, listing_dim_id long")
+    history = spark.createDataFrame(
+        [(100, D(2025, 3, 1), D(2025, 4, 30), "Expired"), (101, D(2025, 5, 1), D(9999, 12, 31), "Current")],
+        "listing_dim_id long, effective_date date, expire_date date, current_flag string")
+    rows = maintenance.facts_with_validity(facts, history).collect()
+    assert [r.booking_id for r in rows] == [4, 2, 3, 1]
+    by_id = {r.booking_id: r for r in rows}
+    assert by_id[1].current_flag == "Expired" and by_id[2].expire_date == D(9999, 12, 31)
+    assert by_id[3].effective_date is None  # a fact whose version is missing stays, with no range
+
+
+def test_fact_check_covers_every_fact(spark):
+    src = sample("sf0.01")
+    wh = Warehouse.shared(spark, src)
+    out = reports.scd2_fact_check(spark, src)
+    n = out.count()
+    assert n > wh.table("booking_fact").count()  # the late rows are in
+    assert out.select("booking_id").distinct().count() == n
+    assert out.filter(F.col("effective_date").isNull()).count() == 0
+    late = out.filter(F.col("effective_date") > F.lit(wh.as_of))
+    assert late.count() > 0
+    assert late.filter((F.col("date") < F.col("effective_date")) | (F.col("current_flag") != "Current")).count() == 0
