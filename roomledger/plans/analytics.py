@@ -83,6 +83,69 @@ def room_type_revenue(wh: Warehouse) -> DataFrame:
                     F.try_divide(F.col("revenue").cast("double"), F.col("_priced")).alias("avg_nightly_price")))
 
 
+def feed_price_changes(wh: Warehouse) -> DataFrame:
+    """Price changes of the listing feed: (listing_id, effective_date, price, previous_price, direction).
+
+    Prices are whole amounts; feed rows without a price state no price and
+    are skipped.  The previous price is that of the listing's preceding feed
+    row, or for its first one the scraped price when the listing's rows agree
+    on a single price.  Only rows whose price differs are changes.  The
+    window is per listing over its feed rows, which are few.
+    """
+    feed = (wh.source("listing_updates")
+            .select("listing_id", "effective_date", price_full_amount("price").alias("price"))
+            .filter(F.col("listing_id").isNotNull() & F.col("effective_date").isNotNull()
+                    & F.col("price").isNotNull())
+            .distinct())
+    scraped = (listing_rows(wh).select(F.col("id").alias("listing_id"), price_full_amount("price").alias("_p"))
+               .filter(F.col("_p").isNotNull()).groupBy("listing_id")
+               .agg(F.min("_p").alias("_base"), F.count_distinct("_p").alias("_prices"))
+               .filter(F.col("_prices") == 1).drop("_prices"))
+    w = Window.partitionBy("listing_id").orderBy("effective_date", "price")
+    seq = (feed.join(scraped, "listing_id", "left")
+           .withColumn("previous_price", F.coalesce(F.lag("price").over(w), F.col("_base"))))
+    changes = seq.filter(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
+    return changes.select("listing_id", "effective_date", "price", "previous_price",
+                          F.when(F.col("price") > F.col("previous_price"), "up").otherwise("down").alias("direction"))
+
+
+def price_change_effect(wh: Warehouse, days: int = 30) -> DataFrame:
+    """Occupancy of the changed listing in the ``days`` days before and from each
+    feed price change, per direction of change.
+
+    Each change is expanded to its 2 x ``days`` window days (a fixed factor of
+    the feed, not a pairing of rows) and joined to the per-day calendar on
+    (listing, day), which spreads even the busiest listing over many keys.
+    Days the calendar lacks are not counted.
+    """
+    events = feed_price_changes(wh)
+    window_days = events.select(
+        "listing_id", "direction",
+        F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("_offset"), "effective_date")
+    window_days = window_days.select("listing_id", "direction", (F.col("_offset") >= 0).alias("_after"),
+                                     F.date_add("effective_date", F.col("_offset")).alias("date"))
+    joined = window_days.join(listing_days(wh), ["listing_id", "date"])
+
+    def side(after: bool, what: str):
+        chosen = F.col("_after") if after else ~F.col("_after")
+        value = F.lit(1) if what == "days" else F.col("booked")
+        return F.sum(F.when(chosen, value).otherwise(0))
+
+    sums = joined.groupBy("direction").agg(
+        side(False, "days").alias("days_before"), side(False, "booked").alias("booked_before"),
+        side(True, "days").alias("days_after"), side(True, "booked").alias("booked_after"))
+    counts = events.groupBy("direction").agg(F.count(F.lit(1)).alias("changes"))
+    out = counts.join(sums, "direction", "left")
+    filled = {c: F.coalesce(c, F.lit(0)).cast("long") for c in
+              ("days_before", "booked_before", "days_after", "booked_after")}
+    out = out.withColumns(filled)
+    return out.select(
+        "direction", "changes", "days_before", "booked_before",
+        F.try_divide(F.col("booked_before").cast("double"), F.col("days_before")).alias("occupancy_before"),
+        "days_after", "booked_after",
+        F.try_divide(F.col("booked_after").cast("double"), F.col("days_after")).alias("occupancy_after"))
+
+
 def host_portfolio_revenue(wh: Warehouse) -> DataFrame:
     per_listing = (booked_facts(wh).groupBy("listing_id")
                    .agg(F.count(F.lit(1)).alias("_days"), F.sum("sale_total").alias("_rev")))

@@ -346,6 +346,10 @@ def room_type_revenue(spark, source_dir):
     return analytics.room_type_revenue(warehouse(spark, source_dir))
 
 
+def price_change_effect(spark, source_dir, days: int = 30):
+    return analytics.price_change_effect(warehouse(spark, source_dir), days)
+
+
 def host_portfolio_revenue(spark, source_dir):
     return analytics.host_portfolio_revenue(warehouse(spark, source_dir))
 

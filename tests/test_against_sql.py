@@ -56,6 +56,7 @@ CHECKED = {
     "host_portfolio_revenue": reports.host_portfolio_revenue,
     "superhost_occupancy": reports.superhost_occupancy,
     "room_type_revenue": reports.room_type_revenue,
+    "price_change_effect": reports.price_change_effect,
     "reviews_by_month": reports.reviews_by_month,
     "change_detect": reports.change_detect,
     "scd2_delta_union": reports.scd2_delta_union,
