@@ -57,6 +57,34 @@ def superhost_occupancy(wh: Warehouse) -> DataFrame:
             .withColumn("occupancy", F.col("booked_days").cast("double") / F.col("listing_days")))
 
 
+def response_time_factor(wh: Warehouse) -> DataFrame:
+    """Price, rating and occupancy per host response time.
+
+    Listing descriptions (id, response time, whole nightly price, rating)
+    count once each for the averages; a listing re-scraped under another
+    response time counts under each, and a missing value is its own group.
+    Occupancy is the booked share of the calendar's listing-days, reduced to
+    one row per listing before the listing-sized attributes join.
+    """
+    described = (listing_rows(wh)
+                 .select(F.col("id").alias("listing_id"), "host_response_time",
+                         price_full_amount("price").alias("price"), "review_scores_rating")
+                 .distinct())
+    factor = described.groupBy("host_response_time").agg(
+        F.count_distinct("listing_id").alias("listings"), F.avg("price").alias("avg_price"),
+        F.avg("review_scores_rating").alias("avg_rating"))
+    per_listing = (listing_days(wh).groupBy("listing_id")
+                   .agg(F.count(F.lit(1)).alias("_days"), F.sum("booked").alias("_booked")))
+    times = described.select("listing_id", "host_response_time").distinct()
+    occupancy = (per_listing.join(times, "listing_id").groupBy("host_response_time")
+                 .agg(F.sum("_days").alias("listing_days"), F.sum("_booked").cast("long").alias("booked_days")))
+    out = factor.join(occupancy, factor["host_response_time"].eqNullSafe(occupancy["host_response_time"]), "left")
+    return out.select(factor["host_response_time"], "listings", "avg_price", "avg_rating",
+                      F.coalesce("listing_days", F.lit(0)).cast("long").alias("listing_days"),
+                      F.coalesce("booked_days", F.lit(0)).cast("long").alias("booked_days"),
+                      F.try_divide(F.col("booked_days").cast("double"), F.col("listing_days")).alias("occupancy"))
+
+
 def room_type_revenue(wh: Warehouse) -> DataFrame:
     """Booked nights, revenue and average nightly price per city, room type and month.
 

@@ -338,6 +338,10 @@ def neighbourhood_occupancy(spark, source_dir):
     return analytics.neighbourhood_occupancy(warehouse(spark, source_dir))
 
 
+def response_time_factor(spark, source_dir):
+    return analytics.response_time_factor(warehouse(spark, source_dir))
+
+
 def superhost_occupancy(spark, source_dir):
     return analytics.superhost_occupancy(warehouse(spark, source_dir))
 
