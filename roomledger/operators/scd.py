@@ -164,8 +164,10 @@ def versioned_apply(target: DataFrame, feed: DataFrame, key: str, tracked: list[
 
     Equivalent to running :func:`versioned_merge_batch` once per effective
     date, but in one job: only keys present in the feed are touched, their
-    versions and feed rows meet in one group per key (a handful of rows), and
-    a small sequential fold applies the dates in order.  The rule is not
+    versions and feed rows meet in one group per key, and a small sequential
+    fold applies the dates in order.  A group holds the key's versions and at
+    most one feed row per effective date (checked below), so its size grows
+    with the feed's span of dates, never with the volume of other tables.  The rule is not
     transitive (a change to or from null is ignored), so the fold has to see
     the feed in order; it runs as a grouped Arrow function.
     """
