@@ -42,6 +42,22 @@ def neighbourhood_occupancy(wh: Warehouse) -> DataFrame:
             .withColumn("occupancy", F.col("booked_days").cast("double") / F.col("listing_days")))
 
 
+def weekday_occupancy(wh: Warehouse) -> DataFrame:
+    """Booked share of listing-days per country, city and ISO day of week (1 = Monday).
+
+    Listing-days are reduced to one row per listing and weekday before the
+    listing-sized location rows join; a listing whose rows name several
+    places counts under each.
+    """
+    per_listing = (listing_days(wh).groupBy("listing_id", (F.weekday("date") + 1).alias("iso_weekday"))
+                   .agg(F.count(F.lit(1)).alias("_days"), F.sum("booked").alias("_booked")))
+    places = listing_locations(wh).select(F.col("id").alias("listing_id"), "country", "city").distinct()
+    return (per_listing.join(places, "listing_id")
+            .groupBy("country", "city", "iso_weekday")
+            .agg(F.sum("_days").alias("listing_days"), F.sum("_booked").cast("long").alias("booked_days"))
+            .withColumn("occupancy", F.col("booked_days").cast("double") / F.col("listing_days")))
+
+
 def superhost_occupancy(wh: Warehouse) -> DataFrame:
     """Booked share of listing-days per host superhost flag and month.
 

@@ -342,6 +342,10 @@ def response_time_factor(spark, source_dir):
     return analytics.response_time_factor(warehouse(spark, source_dir))
 
 
+def weekday_occupancy(spark, source_dir):
+    return analytics.weekday_occupancy(warehouse(spark, source_dir))
+
+
 def superhost_occupancy(spark, source_dir):
     return analytics.superhost_occupancy(warehouse(spark, source_dir))
 

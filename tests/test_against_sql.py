@@ -55,6 +55,7 @@ CHECKED = {
     "neighbourhood_occupancy": reports.neighbourhood_occupancy,
     "host_portfolio_revenue": reports.host_portfolio_revenue,
     "superhost_occupancy": reports.superhost_occupancy,
+    "weekday_occupancy": reports.weekday_occupancy,
     "response_time_factor": reports.response_time_factor,
     "room_type_revenue": reports.room_type_revenue,
     "price_change_effect": reports.price_change_effect,
