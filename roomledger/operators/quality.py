@@ -1,7 +1,7 @@
 """Data-quality reports: nulls, shapes, key uniqueness, referential integrity,
 duplicate change-feed keys.
 
-Each report is one aggregation pass per table.  Reference checks aggregate
+Each report is one aggregation pass per table.  Referential-integrity checks aggregate
 the referencing side *before* the lookup (one row per referenced value),
 so a value held by a third of all rows costs one row in the join.
 """
