@@ -23,20 +23,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "roomledger") -> SparkSession:
     """Create (or reuse) a session with the warehouse's recommended settings.
 
-    On a cluster, pass no checkpoint_dir and let the cluster's
-    ``spark.checkpoint.dir`` (a shared folder) stand; a local run passes one.
+    ``checkpoint_dir`` is used only where the session names no
+    ``spark.checkpoint.dir`` of its own: on a cluster the cluster's shared
+    folder always stands; a local run passes one.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not named:
         spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-    if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
