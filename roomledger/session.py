@@ -35,7 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint_dir and not named:
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        # spark.checkpoint.dir cannot change in a running session; the
+        # context's checkpoint folder can, and checkpoint_dir() reads it.
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
