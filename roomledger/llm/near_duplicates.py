@@ -8,6 +8,8 @@ Only what changes a component is compared.  Documents with equal shingle sets ar
 come, in turn, each node with the smallest node it met in a bucket, each node with the smallest node of every
 bucket, and at last the members of a bucket that are still in different components.  Large groups of near copies
 are joined by the first two steps, whose pairs grow with the number of documents, not with the square of a group.
+What remains for the last step is compared by long sketches inside the join, so only pairs near the threshold or
+above leave it.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
@@ -28,16 +30,21 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS = 60
 PERMUTATIONS_PER_BAND = 3
-SKETCH_WORDS = 4
+PERMUTATIONS = 2048
+
+# Joins with rows of sets or sketches ask for a merge join: near copies compress so well that their files look small
+# enough to broadcast when the rows are not.
 
 _SEEDS = np.random.default_rng(20)
-_FACTORS = _SEEDS.integers(0, 2**31, BANDS * PERMUTATIONS_PER_BAND, np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _SEEDS.integers(0, 2**32, BANDS * PERMUTATIONS_PER_BAND, np.uint32)
-_CHUNK = 1024
+_FACTORS = _SEEDS.integers(0, 2**31, PERMUTATIONS, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _SEEDS.integers(0, 2**32, PERMUTATIONS, np.uint32)
+_CHUNK = 256
 
-# Two texts at the threshold differ in an eighth of their sketch bits on average (256 bits, deviation 5.3); this
-# bound is seven deviations above, so it only turns away pairs that are far below the threshold.
-_MAX_SKETCH_DIFFERENCE = 69
+# A sketch has one bit of each signature value.  At the threshold two texts differ in an eighth of the bits on average;
+# a pair is turned away unseen only beyond that by seven deviations for short sketches and by more than five for long
+# ones, a chance of one in ten million at most.
+SHORT_SKETCH, SHORT_DIFFERENCE = 4, 69
+LONG_SKETCH, LONG_DIFFERENCE = 64, 630
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
@@ -45,21 +52,35 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return np.unique(window_hashes(word_hashes((text or b"").lower().split()), SHINGLE_WORDS))
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and the bit sketch of a non-empty shingle set."""
+def _extremes(shingles: np.ndarray, permutations: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the largest value of a non-empty shingle set under each permutation."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
-    high = np.zeros(len(_FACTORS), np.uint32)
+    low = np.full(permutations, 2**32 - 1, np.uint32)
+    high = np.zeros(permutations, np.uint32)
     for at in range(0, len(short), _CHUNK):
-        values = np.multiply.outer(_FACTORS, short[at:at + _CHUNK]) + _SHIFTS[:, None]
+        values = np.multiply.outer(_FACTORS[:permutations], short[at:at + _CHUNK]) + _SHIFTS[:permutations, None]
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
+    return low, high
+
+
+def _bits(low: np.ndarray, high: np.ndarray, words: int) -> np.ndarray:
+    bits = np.concatenate([low, high])[:64 * words] >> np.uint32(10) & np.uint32(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys and the short sketch of a non-empty shingle set."""
+    low, high = _extremes(shingles, BANDS * PERMUTATIONS_PER_BAND)
     pairs = (low.astype(np.uint64) << np.uint64(32) | high).reshape(BANDS, PERMUTATIONS_PER_BAND)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(PERMUTATIONS_PER_BAND):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + pairs[:, i])
-    bits = np.concatenate([low, high])[:64 * SKETCH_WORDS] >> np.uint32(10) & np.uint32(1)
-    return keys.view(np.int64), np.packbits(bits.astype(np.uint8)).view(np.int64)
+    return keys.view(np.int64), _bits(low, high, SHORT_SKETCH)
+
+
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    return _bits(*_extremes(shingles, PERMUTATIONS), LONG_SKETCH)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +107,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column(0), sets], ["node", "shingles"])
 
 
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = [long_sketch(shingle_set(text)) for text in texts(batch.column(1))]
+        yield pa.record_batch([batch.column(0), pa.array(sketches, pa.list_(pa.int64()))], ["node", "long_sketch"])
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Those of the written pairs ``(a, b)`` that are links by their whole shingle sets."""
     ids = scratch.write(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
@@ -93,18 +120,23 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, scratch: Scratch) -> Data
                          "shingle-sets")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     links = scratch.write(
-        pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+        pairs.join(sets.toDF("a", "a_set").hint("merge"), "a").join(sets.toDF("b", "b_set").hint("merge"), "b")
         .where(100 * shared >= MIN_PERCENT * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b"), "confirmed")
     scratch.drop(sets, ids)
     return links
 
 
-def _plausible(a: str, b: str) -> F.Column:
-    """Sizes and sketches do not rule the pair out."""
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                     for i in range(SKETCH_WORDS)), F.lit(0))
-    smaller, larger = (f(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")) for f in (F.least, F.greatest))
-    return (100 * smaller >= MIN_PERCENT * larger) & (differing <= _MAX_SKETCH_DIFFERENCE)
+def _differing(a: Column, b: Column) -> Column:
+    """Bits that differ between two sketches."""
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
+def _plausible(a: Column, b: Column) -> Column:
+    """Sizes and short sketches do not rule the pair out."""
+    sizes = a["n_shingles"], b["n_shingles"]
+    return ((100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes))
+            & (_differing(a["sketch"], b["sketch"]) <= SHORT_DIFFERENCE))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -134,7 +166,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     with_first = (members.where("node > first").select("node", "first").distinct()
                   .join(about, "node").join(about.toDF("first", "about_first"), "first")
-                  .where(_plausible("about", "about_first")).select(F.col("node").alias("a"), F.col("first").alias("b")))
+                  .where(_plausible(F.col("about"), F.col("about_first"))).select(F.col("node").alias("a"), F.col("first").alias("b")))
     with_first = scratch.write(with_first, "with-first")
 
     links = _confirmed(documents, scratch.write(with_first.groupBy("a").agg(F.min("b").alias("b")), "pairs"), scratch)
@@ -155,11 +187,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = labelled(members.select("bucket", "node"), "node", "label")
     mixed_buckets = (placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                      .where("low < high").select("bucket"))
-    apart = scratch.write(placed.join(mixed_buckets, "bucket").join(about, "node"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
+    apart = scratch.write(placed.join(mixed_buckets, "bucket"), "apart")
+    ids = scratch.write(apart.select(F.col("node").alias("doc_id")).distinct(), "apart-ids")
+    sketches = narrow_to(documents, ids, "doc_id").mapInArrow(_long_sketches, "node long, long_sketch array<long>")
+    bands = nodes.select(F.col("doc_id").alias("node"), "bands")
+    apart = scratch.write(apart.join(about, "node").join(bands.hint("merge"), "node").join(sketches.hint("merge"), "node"), "apart-sketches")
+    a, b = apart.alias("a"), apart.alias("b").hint("merge")
     add_links(a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.label") < F.col("b.label"))
-                     & _plausible("a.about", "b.about"))
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+                     & _plausible(F.col("a.about"), F.col("b.about"))
+                     & (_differing(F.col("a.long_sketch"), F.col("b.long_sketch")) <= LONG_DIFFERENCE)
+                     & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.bucket")))  # once per pair
+              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
     result = labelled(signed.select("doc_id", "n_shingles", "set_key").join(same_set, "set_key", "left"), "node", "label")
     component = F.coalesce("label", "doc_id")
