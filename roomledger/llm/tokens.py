@@ -1,9 +1,9 @@
 """Token ids of whole texts by a tokenizer file, encoding each distinct word once per worker.
 
-Encoding a text costs far more than looking its words up.  A text is cut wherever white space follows a visible
+Encoding a text costs far more than looking its words up.  A text is cut before white space that follows a visible
 character; the byte-pair tokenizers this serves never join the two sides of such a cut, so the ids of the pieces are
-the ids of the text.  Texts for which that cut is in doubt, because they hold one of the tokenizer's own special
-strings or a rare white-space character before a common one, are encoded whole.
+the ids of the text.  Texts for which that is in doubt, because they hold one of the tokenizer's own special strings or
+a rare white-space character, are encoded whole.
 """
 
 from __future__ import annotations
@@ -12,36 +12,59 @@ import os
 import re
 import struct
 from functools import lru_cache
-from itertools import chain
+from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
 _PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-_DOUBTFUL = r"[\x1c-\x1f\x85\xa0  -     　][ \t-\r]"
+_RARE = re.compile("[\\x00\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+_MORE_THAN_SINGLE_SPACES = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f")
+_LAST_MARKS = re.compile(r"(?<=[^\W_])[!-/:-@\[-`{-~]+\Z")
 _LONGEST_KEPT = 64
 
 
 class TextEncoder:
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_DOUBTFUL, *special]))
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._max_pieces = max_pieces
         self._ids: dict[str, bytes] = {}
 
+    def _pieces(self, text: str) -> list[str] | None:
+        """The text cut before white space; None if it must stay whole."""
+        if _RARE.search(text) or any(special in text for special in self._special):
+            return None
+        if any(run in text for run in _MORE_THAN_SINGLE_SPACES):
+            return _PIECE.findall(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")  # much faster than a pattern
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of pieces; punctuation that ends a word is a token of its own, so the word may be known."""
+        marked = {p: cut.start() for p in pieces if (cut := _LAST_MARKS.search(p))}
+        parts = pieces - marked.keys()
+        for piece, cut in marked.items():
+            parts |= {piece[:cut], piece[cut:]}
+        parts = [p for p in parts if p not in self._ids]
+        self._ids.update(zip(parts, self._encode(parts), strict=True))
+        for piece, cut in marked.items():
+            self._ids[piece] = self._ids[piece[:cut]] + self._ids[piece[cut:]]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for a null text."""
         if len(self._ids) > self._max_pieces:
             self._ids.clear()
-        pieces = [[t] if self._whole.search(t) else _PIECE.findall(t) for t in (t or "" for t in texts)]
-        new = [p for p in set(chain.from_iterable(pieces)) if p not in self._ids]
-        self._ids.update(zip(new, self._encode(new), strict=True))
-        ids = [b"".join([self._ids[p] for p in row]) for row in pieces]
+        pieces = [self._pieces(t or "") for t in texts]
+        new: set[str] = set()
+        for row in filter(None, pieces):
+            new.update(filterfalse(self._ids.__contains__, row))
+        self._learn(new)
+        ids = [self._encode([text])[0] if row is None else b"".join(map(self._ids.__getitem__, row))
+               for text, row in zip(texts, pieces, strict=True)]
         for piece in new:
             if len(piece) > _LONGEST_KEPT:
                 del self._ids[piece]
