@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _RARE = re.compile("[\\x00\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 _MORE_THAN_SINGLE_SPACES = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f")
-_LAST_MARKS = re.compile(r"(?<=[^\W_])[!-/:-@\[-`{-~]+\Z")
+# Marks after a letter that stays one letter when a tokenizer normalises it; a dotted capital I, for one, does not.
+_LAST_MARKS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ſ])[!-/:-@\[-`{-~]+\Z")
 _LONGEST_KEPT = 64
 
 
