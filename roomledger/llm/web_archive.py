@@ -138,5 +138,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     [parsed(gzip.decompress(data[offset - first:offset - first + length])) for offset, length in run[at:at + _ROWS]],
                     schema)
 
-    return (index.select("file", "offset", "length").repartition("file", F.expr(f"offset div {STRETCH_BYTES}"))
+    # A fixed number of tasks: the index rows are so small that adaptive execution would put them all into one.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.select("file", "offset", "length").repartition(tasks, "file", F.expr(f"offset div {STRETCH_BYTES}"))
             .sortWithinPartitions("file", "offset").mapInArrow(read, _RECORD))
