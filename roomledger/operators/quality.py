@@ -79,11 +79,12 @@ def duplicate_keys(feed_name: str, feed: DataFrame, key: str) -> DataFrame:
 
 
 def assert_unique_keys(delta: DataFrame, keys: list[str], what: str = "delta") -> None:
-    """Fail when a change set holds two different rows for one key.
+    """Fail when a change set holds two rows for one key.
 
     A merge that changed one target row twice would depend on row order;
-    the guard makes such input an error instead.  Exact repeats are allowed.
+    the guard makes such input an error instead.  Callers that allow exact
+    repeats remove them first.
     """
-    dup = delta.distinct().groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
+    dup = delta.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
     if dup:
-        raise ValueError(f"{what} holds several different rows for key {dup[0].asDict()}")
+        raise ValueError(f"{what} holds several rows for key {dup[0].asDict()}")

@@ -26,10 +26,12 @@ FAR_FUTURE = dt.date(9999, 12, 31)
 
 
 def insert_only(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Type 0: add delta rows whose key is new; existing rows never change."""
-    delta = delta.select(*target.columns).distinct()
-    assert_unique_keys(delta, keys, "insert-only delta")
-    new = delta.join(target.select(*keys).distinct(), keys, "left_anti")
+    """Type 0: add delta rows whose key is new; existing rows never change.
+
+    Two rows for one new key are an error, equal ones too.
+    """
+    new = delta.select(*target.columns).join(target.select(*keys).distinct(), keys, "left_anti")
+    assert_unique_keys(new, keys, "insert-only delta")
     return target.unionByName(new)
 
 
@@ -60,12 +62,9 @@ def previous_value(target: DataFrame, delta: DataFrame, key: str, column: str, p
     """Type 3: a matched row whose ``column`` changed keeps the old value in ``prev``.
 
     Other columns of matched rows never change.  Unmatched delta rows are
-    inserted with ``prev`` null.
+    inserted with ``prev`` null.  Two delta rows for one key are an error, equal ones too.
     """
-    delta = delta.distinct()
-    dup = delta.groupBy(key).count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"previous-value delta holds several rows for key {dup[0].asDict()}")
+    assert_unique_keys(delta, [key], "previous-value delta")
     d = delta.select(key, F.col(column).alias("_d_new"), F.lit(True).alias("_hit"))
     joined = target.join(d, key, "left")
     changed = F.coalesce(F.col("_hit"), F.lit(False)) & differs_any([F.col(column)], [F.col("_d_new")])

@@ -2,8 +2,8 @@
 measures aggregated at their home table's grain.
 
 A worksheet names dimension columns, measures and filters.  The layer joins
-only the tables those names need (a breadth-first path over the relationship
-graph from each measure's home table), and aggregates each measure after
+only the tables those names need (a path over the relationship graph from
+each measure's home table), and aggregates each measure after
 reducing its rows to distinct (dimensions, home key) pairs, so a one-to-many
 join elsewhere on the path can never multiply it.  Measures with different
 homes are computed separately and joined on the dimensions.
@@ -13,7 +13,6 @@ Columns are addressed as ``"table.column"``.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -55,6 +54,8 @@ class SemanticModel:
     tables: dict[str, Callable[[], DataFrame]]
     keys: dict[str, list[str]]
     relationships: list[Relationship] = field(default_factory=list)
+    # Tables that hold several rows for one key; their measures still count each key once per group.
+    repeated: frozenset[str] = frozenset()
 
     def _neighbours(self, table: str):
         for rel in self.relationships:
@@ -64,15 +65,19 @@ class SemanticModel:
                 yield rel.left, rel, True
 
     def join_path(self, start: str, needed: set[str]) -> list[tuple[str, Relationship, bool]]:
-        """Edges of a breadth-first tree from ``start`` that reaches every table in ``needed``."""
-        parent: dict[str, tuple[str, Relationship, bool] | None] = {start: None}
-        queue = deque([start])
+        """Edges of a tree from ``start`` that reaches every table in ``needed``.
+
+        Relationships point from facts to dimensions; a path against them, through a fact, is taken only where
+        no other leads to a table, and of equal ones the shortest.
+        """
+        parent: dict[str, tuple[str, Relationship, bool] | None] = {}
+        queue = [(0, 0, start, None)]
         while queue:
-            table = queue.popleft()
-            for other, rel, reverse in self._neighbours(table):
-                if other not in parent:
-                    parent[other] = (table, rel, reverse)
-                    queue.append(other)
+            against, steps, table, edge = queue.pop(queue.index(min(queue, key=lambda entry: entry[:2])))
+            if table not in parent:
+                parent[table] = edge
+                queue += [(against + reverse, steps + 1, other, (table, rel, reverse))
+                          for other, rel, reverse in self._neighbours(table)]
         edges: list[tuple[str, Relationship, bool]] = []
         seen: set[str] = {start}
         for target in sorted(needed):
@@ -154,7 +159,7 @@ def worksheet(model: SemanticModel, dimensions: list[str], measures: list[Measur
         home_key = [f"{m.home}__{k}" for k in model.keys[m.home]]
         value_cols = [f"{m.home}__{m.column}"] if m.column and f"{m.home}__{m.column}" not in home_key else []
         grain = df.select(*dim_cols, *home_key, *value_cols)
-        if model.fans_out(m.home, needed):
+        if m.home in model.repeated or model.fans_out(m.home, needed):
             # reduce to one row per home row and dimension group before aggregating
             grain = grain.distinct()
         if m.agg == "count":

@@ -90,7 +90,8 @@ def first_listings(wh: Warehouse, n: int = 5) -> DataFrame:
 
 def review_keys(wh: Warehouse) -> DataFrame:
     """Dense review keys 1..N ordered by review date (bad dates last), then id."""
-    rows = distinct_review_rows(wh).select("id", "listing_id", parse_ymd("date").alias("_d"))
+    rows = (wh.source("guest_reviews").select("id", "listing_id", "date").distinct()
+            .select("id", "listing_id", parse_ymd("date").alias("_d")))
     keyed = with_dense_key(rows, "review_key", wh.stage_path("review_keys"),
                            order=[F.col("_d").asc_nulls_last(), F.col("id").asc()])
     return wh.put("review_keys", keyed.select("review_key", "id", "listing_id"))

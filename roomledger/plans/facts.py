@@ -35,8 +35,6 @@ from roomledger.plans.dims import (
 )
 from roomledger.plans.warehouse import Warehouse, table_builder
 
-AVAILABILITY_STATES = ("t", "f")
-
 
 def calendar_triples(wh: Warehouse) -> DataFrame:
     """Distinct (listing_id, date, available) of calendar rows whose date parses."""
@@ -64,10 +62,9 @@ def listing_attributes(wh: Warehouse) -> DataFrame:
         ["country", "city", "neighborhood"])
     versions = wh.table("listing_dim").select(
         F.col("listing_id").alias("id"), "listing_dim_id", F.col("price").alias("sale_total"))
-    states = wh.spark.createDataFrame([(s,) for s in AVAILABILITY_STATES], "available string")
-    attrs = (profiles.join(hosts, "id").join(locations, "id").join(versions, "id")
-             .crossJoin(F.broadcast(states)))
-    keyed = join_null_safe(attrs, wh.table("property_available"), PROFILE_ATTRS)
+    attrs = profiles.join(hosts, "id").join(locations, "id").join(versions, "id")
+    # The profile dimension holds each state the calendar gives these rules, so no state is named here.
+    keyed = join_null_safe(attrs, wh.table("property_available"), [c for c in PROFILE_ATTRS if c != "available"])
     return keyed.withColumnRenamed("id", "listing_id")
 
 

@@ -98,6 +98,13 @@ def conform_listing_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def conform_updates(wh: Warehouse) -> DataFrame:
+    """The feed rows that fit; the others are written to the table ``listing_updates_quarantine``."""
+    good, bad = conform_listing_feed(wh.source("listing_updates"))
+    wh.put("listing_updates_quarantine", bad)
+    return good.select("listing_id", "name", "price", "accommodates", "effective_date")
+
+
 def scd2_delta_union(wh: Warehouse) -> DataFrame:
     out = versioned_delta_union(wh.table("listing_dim"), listing_feed(wh), "listing_id", VERSION_TRACKED)
     return out.select("merge_key", "listing_id", *VERSION_TRACKED, "effective_date")
@@ -112,7 +119,7 @@ def listing_scd2_apply(wh: Warehouse) -> DataFrame:
 
 def _read_commits(spark: SparkSession, state_dir: str) -> list:
     try:
-        return (spark.read.schema("effective_date date, path string, committed_at timestamp")
+        return (spark.read.schema("effective_date date, rows long, path string, committed_at timestamp")
                 .json(f"{state_dir}/_commits/*").orderBy("effective_date").collect())
     except AnalysisException:
         return []
@@ -125,17 +132,19 @@ def apply_listing_history(spark: SparkSession, base_dim: DataFrame, feed: DataFr
     Each batch's result is written to a new folder, then a commit record
     (effective date, folder) is written as its own small table.  On start the
     records are read; the last committed version is the starting point and
-    recorded dates are skipped.  ``max_batches`` stops early (a planned stop).
+    recorded dates are skipped.  A feed that has changed up to the last recorded date is an error: versions
+    are dated in order, so its late rows cannot be added any more.  ``max_batches`` stops early (a planned stop).
     Returns the dimension as of the last committed batch.
     """
     commits = _read_commits(spark, state_dir)
-    done = {r["effective_date"] for r in commits}
+    done = {r["effective_date"]: r["rows"] for r in commits}
     current = spark.read.parquet(commits[-1]["path"]) if commits else base_dim
-    dates = [r[0] for r in feed.select("effective_date").distinct().orderBy("effective_date").collect()]
+    dates = {r[0]: r[1] for r in feed.groupBy("effective_date").count().orderBy("effective_date").collect()}
+    changed = [d for d, n in dates.items() if commits and d <= commits[-1]["effective_date"] and done.get(d) != n]
+    if changed:
+        raise ValueError(f"the feed has new rows for {changed[0]}, but is applied up to {commits[-1]['effective_date']}")
     applied = 0
-    for day in dates:
-        if day in done or (commits and day <= commits[-1]["effective_date"]):
-            continue
+    for day in [d for d in dates if d not in done]:
         if max_batches is not None and applied >= max_batches:
             break
         tag = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
@@ -144,9 +153,9 @@ def apply_listing_history(spark: SparkSession, base_dim: DataFrame, feed: DataFr
                                        f"{state_dir}/_stage/{tag}")
         path = f"{state_dir}/versions/{tag}"
         current = materialise(merged, path)
-        record = spark.createDataFrame([(day, path, dt.datetime.now(dt.timezone.utc))],
-                                       "effective_date date, path string, committed_at timestamp")
-        record.coalesce(1).write.json(f"{state_dir}/_commits/{day.isoformat()}")
+        record = spark.createDataFrame([(day, dates[day], path, dt.datetime.now(dt.timezone.utc))],
+                                       "effective_date date, rows long, path string, committed_at timestamp")
+        record.coalesce(1).write.json(f"{state_dir}/_commits/{tag}")  # what a stopped start left is not in the way
         applied += 1
     return current
 
@@ -162,9 +171,9 @@ def held_back_bookings(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Booking facts (without version columns, distinct) of listings in the feed,
     dated on or after that listing's latest effective date there."""
     latest = feed.groupBy("listing_id").agg(F.max("effective_date").alias("_last"))
-    facts = wh.table("booking_fact").drop("booking_id", "listing_dim_id", "sale_total").distinct()
+    facts = wh.table("booking_fact").drop("booking_id", "listing_dim_id", "sale_total")
     return (facts.join(latest, "listing_id")
-            .filter(F.col("date") >= F.col("_last")).drop("_last"))
+            .filter(F.col("date") >= F.col("_last")).drop("_last").distinct())
 
 
 def late_booking_rows(held: DataFrame, versions: DataFrame, listing_id: int | None = None) -> DataFrame:

@@ -49,7 +49,6 @@ def price_factor_model(wh: Warehouse) -> DataFrame:
     """
     rows = listing_rows(wh).drop("source").distinct()
     rows = rows.withColumn("price_full", price_full_amount("price")).filter(F.col("price_full").isNotNull())
-    rows = rows.filter(F.col("price_full") > 0)
     data = _with_category_text(rows, PRICE_CATEGORIES).withColumns({
         "acc": F.col("accommodates").cast("double"),
         "log_acc": F.log1p(F.col("accommodates").cast("double")),
@@ -65,7 +64,7 @@ def price_factor_model(wh: Warehouse) -> DataFrame:
     model = Pipeline(stages=[imputer, *cat_stages, assembler,
                              LinearRegression(featuresCol="features", labelCol="label", regParam=0.05,
                                               elasticNetParam=0.0)])
-    train = data.filter(~_held_out())
+    train = data.filter(~_held_out() & (F.col("price_full") > 0))  # a price of 0 has no logarithm
     test = data.filter(_held_out())
     fitted = model.fit(train)
     return fitted.transform(test).select("id", F.col("price_full").cast("int").alias("price_full"),

@@ -237,9 +237,8 @@ def fk_violations(spark, source_dir):
 def orphan_reviews(spark, source_dir):
     wh = warehouse(spark, source_dir)
     ids = wh.source("listings_a").select("id").unionByName(wh.source("listings_b").select("id")).distinct()
-    reviews = wh.source("guest_reviews").distinct()
-    return (reviews.join(ids, reviews["listing_id"] == ids["id"], "left_anti")
-            .select("id", "listing_id", "date", "reviewer_id"))
+    reviews = wh.source("guest_reviews").select("id", "listing_id", "date", "reviewer_id").distinct()
+    return reviews.join(ids, reviews["listing_id"] == ids["id"], "left_anti")
 
 
 def delta_dup_keys(spark, source_dir):
@@ -287,8 +286,7 @@ def late_booking_load(spark, source_dir, listing_id: int | None = None):
 
 
 def conform_updates(spark, source_dir):
-    good, _ = maintenance.conform_listing_feed(warehouse(spark, source_dir).source("listing_updates"))
-    return good.select("listing_id", "name", "price", "accommodates", "effective_date")
+    return maintenance.conform_updates(warehouse(spark, source_dir).fork("conform"))
 
 
 def warehouse_initial_load(spark, source_dir):

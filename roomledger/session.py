@@ -19,20 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "roomledger") -> SparkSession:
-    """Create (or reuse) a session with the warehouse's recommended settings.
+    """The running session, unchanged, or else a new one with the warehouse's recommended settings.
 
+    ``master`` and ``shuffle_partitions`` are left to Spark's own settings unless given.
     ``checkpoint_dir`` is used only where the session names no
     ``spark.checkpoint.dir`` of its own: on a cluster the cluster's shared
     folder always stands; a local run passes one.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        conf = RECOMMENDED_CONF | {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+        if master:
+            conf["spark.master"] = master
+        if shuffle_partitions:
+            conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        spark = SparkSession.builder.appName(app_name).config(map=conf).getOrCreate()
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint_dir and not named:
         # spark.checkpoint.dir cannot change in a running session; the

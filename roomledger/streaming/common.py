@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,27 +37,25 @@ class VersionedSink:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def _records(self):
+    def _newest(self, condition: str):
+        """The commit record of the newest batch that meets the condition."""
         try:
-            return (self.spark.read.schema("batch_id long, path string")
-                    .json(f"{self.folder}/_commits/*").orderBy("batch_id").collect())
+            return (self.spark.read.schema("batch_id long, path string").json(f"{self.folder}/_commits/*")
+                    .where(condition).orderBy(F.col("batch_id").desc()).first())
         except AnalysisException:
-            return []
+            return None
 
     def committed(self, batch_id: int) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._records())
-
-    def current_path(self) -> str | None:
-        records = self._records()
-        return records[-1]["path"] if records else None
+        return self._newest(f"batch_id = {batch_id}") is not None
 
-    def current(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest that was written ahead of batch ``before``."""
+        newest = self._newest("true" if before is None else f"batch_id < {before}")
+        return self.spark.read.parquet(newest["path"]) if newest else None
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        path = f"{self.folder}/v{batch_id:08d}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.folder}/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         record = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
         record.coalesce(1).write.mode("overwrite").json(f"{self.folder}/_commits/{batch_id:08d}")
 
@@ -71,7 +71,3 @@ def ids_absent(rows: DataFrame, table: DataFrame | None, key: str) -> DataFrame:
     if table is None:
         return rows
     return rows.join(table.select(key).distinct(), key, "left_anti")
-
-
-def lit_none(t: str):
-    return F.lit(None).cast(t)

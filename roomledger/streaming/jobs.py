@@ -46,7 +46,8 @@ def host_updates_stream(spark: SparkSession, source_dir: str, out_dir: str,
         if hosts_sink.committed(batch_id):
             return
         touched = batch.select("host_id").distinct()
-        previous = latest_sink.current()
+        # A replayed batch may find its own first table written; it starts again from the versions before it.
+        previous = latest_sink.current(before=batch_id)
         candidates = batch.select("host_id", *HOST_ATTRS, "updated_at")
         if previous is not None:
             candidates = candidates.unionByName(previous.join(touched, "host_id", "left_semi"))
@@ -54,7 +55,7 @@ def host_updates_stream(spark: SparkSession, source_dir: str, out_dir: str,
         latest_sink.write(batch_id, upsert_by_key(previous, latest_touched, ["host_id"]))
         base = scraped.join(touched, "host_id", "left_semi")
         rows = overwrite(base, latest_touched.drop("updated_at"), ["host_id"], HOST_ATTRS)
-        old_hosts = hosts_sink.current()
+        old_hosts = hosts_sink.current(before=batch_id)
         if old_hosts is None:
             old_hosts = scraped
         kept = old_hosts.join(touched, "host_id", "left_anti")

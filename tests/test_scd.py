@@ -32,13 +32,15 @@ def _rows(df, cols):
 
 def test_insert_only(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    delta = spark.createDataFrame([(2, "B"), (3, "c"), (3, "c")], "k int, v string")
+    delta = spark.createDataFrame([(2, "B"), (2, "B"), (3, "c")], "k int, v string")
     once = insert_only(target, delta, ["k"])
     assert _rows(once, ["k", "v"]) == [(1, "a"), (2, "b"), (3, "c")]
     assert _rows(insert_only(once, delta, ["k"]), ["k", "v"]) == _rows(once, ["k", "v"])
     assert _rows(rows_also_in_delta(target, delta, ["k"]), ["k", "v"]) == [(2, "b")]
     with pytest.raises(ValueError):
         insert_only(target, spark.createDataFrame([(4, "x"), (4, "y")], "k int, v string"), ["k"])
+    with pytest.raises(ValueError):
+        insert_only(target, spark.createDataFrame([(4, "x"), (4, "x")], "k int, v string"), ["k"])
 
 
 def test_overwrite_ignores_null_transitions(spark):
