@@ -12,30 +12,34 @@ import os
 import re
 import struct
 from functools import lru_cache
-from itertools import filterfalse
 
 from tokenizers import Tokenizer
 
 _PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 _RARE = re.compile("[\\x00\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
 _MORE_THAN_SINGLE_SPACES = ("  ", "\n\n", " \n", "\n ", "\t", "\r", "\v", "\f")
-# Marks after a letter that stays one letter when a tokenizer normalises it; a dotted capital I, for one, does not.
-_LAST_MARKS = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-įı-ſ])[!-/:-@\[-`{-~]+\Z")
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+# Letters that stay one letter when a tokenizer normalises them; a dotted capital I, for one, does not.
+_PLAIN = frozenset("".join(chr(c) for c in range(0x180) if chr(c).isalnum() and chr(c) not in "ªº²³¹¼½¾İ"))
 _LONGEST_KEPT = 64
 
 
 class TextEncoder:
-    def __init__(self, path: str, max_pieces: int = 1_200_000):
+    def __init__(self, path: str, max_pieces: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._max_pieces = max_pieces
         self._ids: dict[str, bytes] = {}
+        # Some tokenizers give white space no ids, or lower-case texts; then fewer different pieces need encoding.
+        self._skips_space, self._ignores_case = not self._encode([" \n"])[0], len(set(self._encode(["Az", "az"]))) == 1
 
     def _pieces(self, text: str) -> list[str] | None:
         """The text cut before white space; None if it must stay whole."""
         if _RARE.search(text) or any(special in text for special in self._special):
             return None
+        if self._skips_space:
+            return text.split()
         if any(run in text for run in _MORE_THAN_SINGLE_SPACES):
             return _PIECE.findall(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")  # much faster than a pattern
@@ -46,30 +50,39 @@ class TextEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Add the ids of pieces; punctuation that ends a word is a token of its own, so the word may be known."""
-        marked = {p: cut.start() for p in pieces if (cut := _LAST_MARKS.search(p))}
-        parts = pieces - marked.keys()
-        for piece, cut in marked.items():
-            parts |= {piece[:cut], piece[cut:]}
-        parts = [p for p in parts if p not in self._ids]
-        self._ids.update(zip(parts, self._encode(parts), strict=True))
-        for piece, cut in marked.items():
-            self._ids[piece] = self._ids[piece[:cut]] + self._ids[piece[cut:]]
+        known, parts, marked = self._ids, set(), []
+        for piece in pieces:
+            word = piece.rstrip(_MARKS)
+            if len(word) < len(piece) and word[-1:] in _PLAIN:
+                marks = piece[len(word):]
+                marked.append((piece, word, marks))
+                parts.add(marks)
+                parts.add(word)
+            else:
+                parts.add(piece)
+        new = [part for part in parts if part not in known]
+        known.update(zip(new, self._encode(new), strict=True))
+        for piece, word, marks in marked:
+            known[piece] = known[word] + known[marks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for a null text."""
         if len(self._ids) > self._max_pieces:
             self._ids.clear()
-        pieces = [self._pieces(t or "") for t in texts]
-        new: set[str] = set()
-        for row in filter(None, pieces):
-            new.update(filterfalse(self._ids.__contains__, row))
-        self._learn(new)
-        ids = [self._encode([text])[0] if row is None else b"".join(map(self._ids.__getitem__, row))
+        texts = [t or "" for t in texts]
+        pieces = [self._pieces(t.encode().lower().decode() if self._ignores_case else t) for t in texts]
+        ids = [self._encode([text]) if row is None else list(map(self._ids.get, row))
                for text, row in zip(texts, pieces, strict=True)]
+        gaps = [[i for i, x in enumerate(found) if x is None] if None in found else () for found in ids]
+        new = {row[i] for row, gap in zip(pieces, gaps, strict=True) for i in gap}
+        self._learn(new)
+        for row, found, gap in zip(pieces, ids, gaps, strict=True):
+            for i in gap:
+                found[i] = self._ids[row[i]]
         for piece in new:
             if len(piece) > _LONGEST_KEPT:
                 del self._ids[piece]
-        return ids
+        return list(map(b"".join, ids))
 
 
 @lru_cache(maxsize=2)
