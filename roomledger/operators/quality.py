@@ -50,7 +50,9 @@ def pk_violations(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for name, (df, key) in tables.items():
         counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows"))
         counts = counts.filter(F.col("n_rows") >= 2)
-        distinct_rows = (df.distinct().groupBy(F.col(key).alias("key_value"))
+        # Whole rows, texts included, are compared only where a key repeats.
+        repeated = df.join(counts.select(F.col("key_value").alias(key)), key, "left_semi")
+        distinct_rows = (repeated.distinct().groupBy(F.col(key).alias("key_value"))
                          .agg(F.count(F.lit(1)).alias("n_distinct")))
         frames.append(counts.join(distinct_rows, "key_value")
                       .select(F.lit(name).alias("table_name"), F.col("key_value").cast("long"),

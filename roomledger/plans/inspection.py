@@ -48,7 +48,8 @@ def review_star_check(wh: Warehouse, listing_id: int = HOT_LISTING) -> DataFrame
     texts = (wh.source("guest_reviews").filter(F.col("listing_id") == listing_id)
              .dropDuplicates(["id"]).select(F.col("id").alias("review_id"), "comments"))
     with_text = facts.join(texts, "review_id", "left")
-    reviewers = wh.table("reviewer_dim")
+    # The dimension holds every review's text; only this listing's reviewers take part in the join.
+    reviewers = wh.table("reviewer_dim").join(with_text.select("reviewer_id").distinct(), "reviewer_id", "left_semi")
     matched = join_null_safe(with_text, reviewers, ["reviewer_id", "reviewer_name", "comments"], "left")
     day = wh.table("time_dim").select("time_id", "year", "month")
     out = matched.join(day, "time_id", "left")
@@ -56,14 +57,12 @@ def review_star_check(wh: Warehouse, listing_id: int = HOT_LISTING) -> DataFrame
                       "review_scores_rating")
 
 
-def rekey_review_fact(wh: Warehouse, replace: bool = False) -> DataFrame:
+def rekey_review_fact(wh: Warehouse) -> DataFrame:
     """Re-key the review fact onto a rebuilt listing dimension via the natural listing id.
 
-    The rebuilt dimension gets fresh keys in a fixed order and is written
-    first, then the re-keyed fact.  With ``replace`` the warehouse's catalog
-    then points ``listing_dim`` and ``review_fact`` at the new versions (the
-    old folders stay for readers still using them); a shared, read-only
-    warehouse keeps ``replace`` off.
+    The rebuilt dimension gets fresh keys in a fixed order and is written first, then the re-keyed fact.  A listing
+    with two versions has two rows per fact row here; ``swap_listing_keys`` keeps each fact row's version instead and
+    replaces the warehouse's own tables.
     """
     old_dim = wh.table("listing_dim")
     order = [F.col(c).asc_nulls_first() for c in
@@ -76,6 +75,4 @@ def rekey_review_fact(wh: Warehouse, replace: bool = False) -> DataFrame:
     rekeyed = fact.join(new_dim.select("listing_id", F.col("listing_dim_id").alias("new_listing_dim_id"),
                                        "name", "price"), "listing_id")
     out = wh.put("review_fact_rekeyed", rekeyed)
-    if replace:
-        wh.alias("listing_dim", "listing_dim_rebuilt")
     return out.select("review_id", "listing_id", "new_listing_dim_id", "name", "price", "review_scores_rating")

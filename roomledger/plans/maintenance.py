@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.functions import differs_any, differs_any_null_safe, price_first_run
+from roomledger.functions import differs_any, differs_any_null_safe, parse_ymd, price_first_run
 from roomledger.operators.keys import with_dense_key
 from roomledger.operators.scd import (
     CURRENT,
@@ -222,12 +222,49 @@ def facts_with_validity(facts: DataFrame, history: DataFrame) -> DataFrame:
             .orderBy(F.col("date").desc(), F.col("booking_id").desc()))
 
 
-def scd2_fact_check(wh: Warehouse) -> DataFrame:
-    """Every booking fact after listing history and the late load, with its version's validity range."""
+def scd2_fact_check(wh: Warehouse, listing_id: int | None = None) -> DataFrame:
+    """Every booking fact, or those of one listing, after listing history and the late load, with its version's
+    validity range."""
     maint = wh.fork("fact-check")
     history = listing_scd2_apply(maint)
     load_late_bookings(maint, history)
-    return facts_with_validity(maint.table("booking_fact"), history)
+    facts = maint.table("booking_fact")
+    return facts_with_validity(facts if listing_id is None else facts.where(F.col("listing_id") == listing_id), history)
+
+
+# -- calendar ------------------------------------------------------------------
+def stored_calendar(wh: Warehouse) -> DataFrame:
+    """Distinct (listing_id, date, available) of the calendar's readable dates."""
+    return (wh.source("calendar_days").select("listing_id", parse_ymd("date").alias("date"), "available")
+            .where("date is not null").distinct())
+
+
+def refresh_calendar(stored: DataFrame, scrape: DataFrame) -> DataFrame:
+    """``stored`` with the listing-days of a newer ``scrape`` replaced, and whether each became booked or cancelled.
+
+    Both hold distinct (listing_id, date, available).  Flags meet in one group per listing and date, which holds a few
+    values; ``change`` describes the whole day: ``booked``, ``cancelled`` or ``same``.
+    """
+    both = stored.withColumn("newer", F.lit(False)).unionByName(scrape.withColumn("newer", F.lit(True)))
+    flag = F.struct("available")  # wrapped, so that a missing flag is collected too
+    days = both.groupBy("listing_id", "date").agg(
+        F.collect_set(F.when(~F.col("newer"), flag)).alias("before"), F.collect_set(F.when(F.col("newer"), flag)).alias("after"))
+    days = days.withColumn("after", F.when(F.size("after") > 0, F.col("after")).otherwise(F.col("before")))
+
+    def booked(flags: str):
+        return F.exists(flags, lambda f: f["available"].eqNullSafe(F.lit("f")))
+
+    change = (F.when(booked("after") & ~booked("before"), "booked").when(booked("before") & ~booked("after"), "cancelled")
+              .otherwise("same"))
+    return days.select("listing_id", "date", F.inline("after"), change.alias("change"))
+
+
+def booking_fact_history(wh: Warehouse) -> DataFrame:
+    """Booked and free days, each with the listing versions valid on that day; days without one are left out."""
+    versions = listing_scd2_apply(wh).select("listing_id", "name", F.col("price").alias("sale_total"), "effective_date", "expire_date")
+    rows = stored_calendar(wh).join(versions, "listing_id").where("date between effective_date and expire_date")
+    return wh.put("booking_fact_history", rows.select(
+        "listing_id", "date", "available", "name", F.col("effective_date").alias("version_effective_date"), "sale_total"))
 
 
 # -- incremental review facts -------------------------------------------------
@@ -253,7 +290,6 @@ def append_new_reviews(wh: Warehouse, reviews: DataFrame, fact_path: str) -> int
 # -- whole runs ---------------------------------------------------------------
 def missing_days(wh: Warehouse) -> DataFrame:
     """Day rows for calendar and review dates that the day dimension lacks."""
-    from roomledger.functions import parse_ymd
     dates = (wh.source("calendar_days").select(parse_ymd("date").alias("date"))
              .unionByName(wh.source("guest_reviews").select(parse_ymd("date").alias("date")))
              .filter(F.col("date").isNotNull()).distinct())
@@ -283,19 +319,42 @@ def initial_load(wh: Warehouse) -> DataFrame:
     return summary(wh, INITIAL_TABLES)
 
 
-def change_run(wh: Warehouse, state_dir: str | None = None) -> DataFrame:
-    """One maintenance run over a fork of ``wh``: hosts, listing history (resumable),
-    missing days, then held-back facts.  Returns a table report."""
-    maint = wh.fork("change-run")
-    host_scd1_apply(maint)
-    state_dir = state_dir or f"{maint.root}/listing_history_batches"
-    history = apply_listing_history(maint.spark, maint.table("listing_dim"), listing_feed(maint), state_dir)
-    maint.put("listing_history", history)
-    maint.put("time_dim", insert_only(maint.table("time_dim"), missing_days(maint), ["time_id"]))
-    load_late_bookings(maint, maint.table("listing_history"))
+def change_run(wh: Warehouse, root: str | None = None) -> DataFrame:
+    """One maintenance run over a fork of ``wh``: hosts, listing history, missing days, then held-back facts.
+
+    Returns a table report.  Each finished step is saved under ``root``; a run started again with the same root goes on
+    after the last one and loads nothing twice.
+    """
+    maint = wh.fork("change-run", root)
+    if "hosts" not in maint.steps:
+        host_scd1_apply(maint)
+        maint.save("hosts")
+    if "history" not in maint.steps:
+        history = apply_listing_history(maint.spark, maint.table("listing_dim"), listing_feed(maint),
+                                        f"{maint.root}/listing_history_batches")
+        maint.put("listing_history", history)
+        maint.save("history")
+    if "days" not in maint.steps:
+        maint.put("time_dim", insert_only(maint.table("time_dim"), missing_days(maint), ["time_id"]))
+        maint.save("days")
+    if "late bookings" not in maint.steps:
+        load_late_bookings(maint, maint.table("listing_history"))
+        maint.save("late bookings")
     return summary(maint, ["host_current", "listing_history", "time_dim", "booking_fact"])
 
 
+STORED_TABLES = ["host_dim", "listing_dim", "reviewer_dim", "time_dim", "month_dim", "property_available",
+                 "location_dim", "review_fact", "booking_fact", "booking_rev_fact"]
+
+
+def stored_tables(wh: Warehouse) -> DataFrame:
+    """(table_name, rows) of a saved warehouse; a missing table is an error, nothing is built."""
+    missing = [name for name in STORED_TABLES if not wh.has(name)]
+    if missing:
+        raise FileNotFoundError(f"the warehouse under {wh.root} lacks {', '.join(missing)}")
+    return summary(wh, STORED_TABLES).select("table_name", "rows")
+
+
 def history_validity(history: DataFrame) -> DataFrame:
     """Per listing: versions, current versions, first and last effective date, and
     the number of version pairs whose closed validity ranges intersect.

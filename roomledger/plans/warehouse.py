@@ -10,18 +10,25 @@ A table is one base folder plus the folders appended to it since; readers
 get the union of them.  Appending therefore never rewrites what is
 already written, and a fork can add rows to a table it shares with its
 parent without copying it.
+
+``save`` records which folders make up each table, as one small file under the
+root; ``open`` finds the newest record, so a later session goes on where an
+earlier one stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import itertools
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.session import warehouse_root
-from roomledger.sources.store import materialise
+from roomledger.sources.store import materialise, remove_folder, write_table
 from roomledger.sources.tables import read_source
 
 DEFAULT_AS_OF = dt.date(2025, 3, 1)
@@ -52,6 +59,39 @@ class Warehouse:
         self._paths: dict[str, str] = {}
         self._appended: dict[str, tuple[str, ...]] = {}
         self._serial = itertools.count(1)
+        self._run = uuid.uuid4().hex[:8]
+        self._made: set[str] = set()  # folders written by this object; no others are ever removed
+        self.steps: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, source_dir: str = "", as_of: dt.date = DEFAULT_AS_OF) -> "Warehouse":
+        """The warehouse saved under ``root``.  Without a finished ``save`` there it is an error.
+
+        ``source_dir`` is needed only to build further tables.
+        """
+        wh = cls(spark, source_dir, root, as_of)
+        try:
+            saved = (spark.read.schema("number long, tables map<string, array<string>>, steps array<string>")
+                     .json(f"{wh.root}/_catalog/*").orderBy(F.desc("number")).first())
+        except AnalysisException:
+            saved = None
+        if saved is None:
+            raise FileNotFoundError(f"no saved warehouse under {root}")
+        wh._paths = {name: folders[0] for name, folders in saved["tables"].items()}
+        wh._appended = {name: tuple(folders[1:]) for name, folders in saved["tables"].items() if folders[1:]}
+        wh.steps = set(saved["steps"])
+        wh._saved = saved["number"]
+        return wh
+
+    _saved = 0
+
+    def save(self, *steps: str) -> None:
+        """Record the current tables, and ``steps`` as done; readers that open the root from now on see them."""
+        self.steps |= set(steps)
+        self._saved += 1
+        record = self.spark.createDataFrame([(self._saved, {n: list(f) for n, f in self.tables().items()}, sorted(self.steps))],
+                                            "number long, tables map<string, array<string>>, steps array<string>")
+        record.coalesce(1).write.json(f"{self.root}/_catalog/{self._saved:06d}-{self._run}")
 
     @classmethod
     def shared(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -72,10 +112,10 @@ class Warehouse:
     # -- storage ----------------------------------------------------------
     def new_path(self, name: str) -> str:
         """A fresh folder for a new version of ``name`` (never one already written)."""
-        return f"{self.root}/{name}/v{next(self._serial):04d}"
+        return f"{self.root}/{name}/v{next(self._serial):04d}-{self._run}"
 
     def stage_path(self, name: str) -> str:
-        return f"{self.root}/_stage/{name}-{next(self._serial):04d}"
+        return f"{self.root}/_stage/{name}-{next(self._serial):04d}-{self._run}"
 
     def has(self, name: str) -> bool:
         return name in self._paths
@@ -83,11 +123,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The written table ``name``, building and writing it on first use."""
         if name not in self._paths:
-            builder, partition_by = _BUILDERS[name]
-            df = builder(self)
-            path = self.new_path(name)
-            materialise(df, path, partition_by)
-            self._paths[name] = path
+            self._paths[name] = self.write_aside(name, _BUILDERS[name][0](self))
         base, *parts = self.folders(name)
         out = self.spark.read.parquet(base)
         for part in parts:
@@ -102,17 +138,23 @@ class Warehouse:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
         path = self.new_path(name)
         out = materialise(df, path, partition_by)
+        self._made.add(path)
         self._paths[name] = path
         self._appended.pop(name, None)
         return out
 
-    def fork(self, label: str = "maintenance") -> "Warehouse":
-        """A new warehouse under its own root that starts from this one's written tables.
+    def fork(self, label: str = "maintenance", root: str | None = None) -> "Warehouse":
+        """A warehouse under its own root that starts from this one's written tables, or goes on from what is saved there.
 
         Reads share the parent's files; rows the fork appends go to folders
         under the fork's root, so the parent never changes.
         """
-        child = Warehouse(self.spark, self.source_dir, warehouse_root(self.spark, label), self.as_of)
+        if root:
+            try:
+                return Warehouse.open(self.spark, root, self.source_dir, self.as_of)
+            except FileNotFoundError:
+                pass
+        child = Warehouse(self.spark, self.source_dir, root or warehouse_root(self.spark, label), self.as_of)
         child._paths = dict(self._paths)
         child._appended = dict(self._appended)
         return child
@@ -121,13 +163,34 @@ class Warehouse:
         """Append rows to table ``name`` as one all-or-nothing write of a new part folder."""
         partition_by = _BUILDERS.get(name, (None, None))[1]
         path = self.new_path(name)
-        materialise(df.select(*self.table(name).columns), path, partition_by)
+        write_table(df.select(*self.table(name).columns), path, partition_by)
+        self._made.add(path)
         self._appended[name] = (*self._appended.get(name, ()), path)
 
-    def alias(self, name: str, other: str) -> None:
-        """Point ``name`` at the current version of ``other`` (the old version stays on disk)."""
-        self._paths[name] = self._paths[other]
-        self._appended[name] = self._appended.get(other, ())
+    def write_aside(self, name: str, df: DataFrame) -> str:
+        """Write a version of ``name`` that readers do not see yet, and return its folder."""
+        path = self.new_path(name)
+        write_table(df, path, _BUILDERS.get(name, (None, None))[1])
+        self._made.add(path)
+        return path
+
+    def read_aside(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def replace(self, versions: dict[str, str]) -> None:
+        """Let folders written aside take the place of several tables at once, then remove the old ones.
+
+        Only folders that this object wrote are removed: a parent's tables, or those of an earlier session that
+        others may have open, stay on disk unlisted.
+        """
+        old = [path for name in versions for path in self.folders(name)]
+        self._paths |= versions
+        for name in versions:
+            self._appended.pop(name, None)
+        self.save()
+        for path in self._made.intersection(old):
+            remove_folder(self.spark, path)
+            self._made.remove(path)
 
     def tables(self) -> dict[str, list[str]]:
         """Every written table with its folders."""

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 import roomledger.plans.dims as dims
 import roomledger.plans.facts as facts
 from roomledger.operators import quality
-from roomledger.plans import analytics, basics, inspection, maintenance, models, questions, worksheets
+from roomledger.plans import analytics, basics, inspection, maintenance, markets, models, questions, rekeying, worksheets
 from roomledger.plans.warehouse import Warehouse
 from roomledger.session import warehouse_root
 from roomledger.sources import ingest
@@ -163,6 +163,14 @@ def neighborhood_bookings_reviews(spark, source_dir, country: str = worksheets.C
     return worksheets.neighborhood_bookings_reviews(warehouse(spark, source_dir), country)
 
 
+def neighborhoods_in_range(spark, source_dir, country: str = worksheets.COUNTRY_B, low: int | None = 97, high: int | None = 376):
+    return worksheets.neighborhood_bookings_reviews(warehouse(spark, source_dir), country, low, high)
+
+
+def shared_superhost_price(spark, source_dir, city: str = worksheets.CITY_A):
+    return markets.shared_superhost_price(warehouse(spark, source_dir), city)
+
+
 def market_worksheet(spark, source_dir):
     return worksheets.market_overview(warehouse(spark, source_dir))
 
@@ -264,8 +272,12 @@ def listing_scd2_apply(spark, source_dir):
     return maintenance.listing_scd2_apply(warehouse(spark, source_dir).fork("listing-history"))
 
 
-def scd2_fact_check(spark, source_dir):
-    return maintenance.scd2_fact_check(warehouse(spark, source_dir))
+def scd2_fact_check(spark, source_dir, listing_id: int | None = None):
+    return maintenance.scd2_fact_check(warehouse(spark, source_dir), listing_id)
+
+
+def booking_fact_history(spark, source_dir):
+    return maintenance.booking_fact_history(warehouse(spark, source_dir).fork("fact-history"))
 
 
 def scd2_validity_check(spark, source_dir):
@@ -293,8 +305,24 @@ def warehouse_initial_load(spark, source_dir):
     return maintenance.initial_load(Warehouse(spark, source_dir))
 
 
-def warehouse_change_run(spark, source_dir):
-    return maintenance.change_run(warehouse(spark, source_dir))
+def warehouse_change_run(spark, source_dir, root: str | None = None):
+    return maintenance.change_run(warehouse(spark, source_dir), root)
+
+
+def warehouse_reopen(spark, source_dir):
+    """Write and save a warehouse, then take stock of it from a session that knows only its root."""
+    first = Warehouse(spark, source_dir)
+    for name in maintenance.STORED_TABLES:
+        first.table(name)
+    first.save()
+    return maintenance.stored_tables(Warehouse.open(spark.newSession(), first.root))
+
+
+def listing_key_swap(spark, source_dir):
+    """Re-key the listing dimension and both facts of a warehouse of its own."""
+    wh = Warehouse(spark, source_dir)
+    rekeying.swap_listing_keys(wh)
+    return rekeying.facts_per_version(wh)
 
 
 # -- ingestion -------------------------------------------------------------------
@@ -352,6 +380,22 @@ def room_type_revenue(spark, source_dir):
     return analytics.room_type_revenue(warehouse(spark, source_dir))
 
 
+def seasonal_price_curve(spark, source_dir):
+    return markets.seasonal_price_curve(warehouse(spark, source_dir))
+
+
+def booked_stretches(spark, source_dir):
+    return markets.booked_stretches(warehouse(spark, source_dir))
+
+
+def amenity_price_factor(spark, source_dir):
+    return markets.amenity_price_factor(warehouse(spark, source_dir))
+
+
+def listing_price_benchmark(spark, source_dir):
+    return markets.listing_price_benchmark(warehouse(spark, source_dir))
+
+
 def price_change_effect(spark, source_dir, days: int = 30):
     return analytics.price_change_effect(warehouse(spark, source_dir), days)
 

@@ -59,6 +59,11 @@ CHECKED = {
     "response_time_factor": reports.response_time_factor,
     "room_type_revenue": reports.room_type_revenue,
     "price_change_effect": reports.price_change_effect,
+    "seasonal_price_curve": reports.seasonal_price_curve,
+    "booked_stretches": reports.booked_stretches,
+    "amenity_price_factor": reports.amenity_price_factor,
+    "listing_price_benchmark": reports.listing_price_benchmark,
+    "ws_superhost_attr": reports.shared_superhost_price,
     "reviews_by_month": reports.reviews_by_month,
     "change_detect": reports.change_detect,
     "scd2_delta_union": reports.scd2_delta_union,

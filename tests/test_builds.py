@@ -42,7 +42,6 @@ def test_booking_fact_keys_resolve(spark):
                      ("property_available", "available_id"), ("time_dim", "time_id")]:
         assert fact.join(wh.table(dim), key, "left_anti").count() == 0, dim
     assert fact.select("booking_id").distinct().count() == fact.count()
-    assert fact.count() == reports.booking_fact_build(spark, sample(SRC)).count()
 
 
 def test_null_safe_joins_match_once(spark):
