@@ -1,17 +1,19 @@
 """Licences named in documents, recognised sentence by sentence.
 
-Each sentence is normalised and looked up among the sentences that licences and licence notices are made of.  What
-remains of a document is a short sequence of sentence identifiers, and a licence is found where the sentences of its
-rule follow each other in that sequence; other sentences may stand between them.  Of overlapping rules the one with
-more sentences counts, so a full licence text is not also reported as each of its parts.
+A sentence is recognised by its words in their order, wherever it stands in the text, so it may be wrapped over lines,
+indented or set in comment marks.  What remains of a document is a short sequence of sentence identifiers, and a licence
+is found where the sentences of its rule follow each other in that sequence; other sentences may stand between them.
+Of overlapping rules the one with more sentences counts, so a full licence text is not also reported as each of its parts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of public licences and of the usual notices, by identifier.
+#: Sentences of public licences and of the usual notices, by identifier, in their standard wording.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-compliance": "you may not use this file except in compliance with the License",
@@ -25,6 +27,7 @@ SENTENCES = {
                      "portions of the Software",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                  "the following conditions are met:",
+    "bsd-notice": "Use of this source code is governed by a BSD-style license",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-any-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                      "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
@@ -43,6 +46,8 @@ RULES = (
     ("MIT", True, ("mit-notice",)),
     ("BSD", True, ("reserved", "bsd-grant")),
     ("BSD", True, ("bsd-grant",)),
+    ("BSD", True, ("reserved", "bsd-notice")),
+    ("BSD", True, ("bsd-notice",)),
     ("GPL-3.0-only", False, ("gpl3-notice",)),
     ("GPL-3.0-or-later", False, ("gpl-any-later",)),
     ("CC-BY-4.0", True, ("cc-by-notice",)),
@@ -52,22 +57,67 @@ RULES = (
 )
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with single blanks between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+_GPL3 = (r"(?:gnu )?(?:general public license|gpl)(?: gpl)?(?: as published by the free software foundation)?(?: either)?"
+         r" ?(?:version |v ?)?3(?: 0)?(?: of the license)?")
+_CC4 = r"(?: version)? v?4 0"
 
+#: How notices call a licence after one of the ``_OPENINGS``, as patterns of normalised words.  Longer names come first.
+NAMES = {
+    "apache-notice": r"apache(?: software)?(?: public)?(?: license)?(?: version)? v?2(?: 0)?(?: license)?",
+    "mit-notice": r"(?:mit(?: expat| x11| open source| software)?|expat) license|(?<=licensed under |identifier | or )mit(?! style| like)",
+    "bsd-notice": r"(?:(?:new|modified|revised|simplified|[234] clause) )?bsd(?: style)?(?: [234] clause)? license|bsd [234] clause",
+    "gpl-any-later": _GPL3 + r" or(?: at your option)?(?: any)? (?:later|newer)(?: version)?",
+    "gpl3-notice": _GPL3 + r"(?: only)?",
+    "cc-by-notice": r"(?:cc|creative commons) (?:by|attribution)" + _CC4,
+    "cc-by-sa-notice": r"(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)" + _CC4,
+    "cc-by-nc-notice": r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)" + _CC4,
+}
+_OPENINGS = (r"(?:(?:licensed|released|distributed|available|published|provided|(?:redistribute|modify) (?:it|them)) under"
+             r"|(?:governed|covered) by)(?: either of)?(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?"
+             r"|spdx license identifier")
+
+#: Sentences with more than their standard wording, as patterns of normalised words.
+WORDINGS = {
+    "apache-compliance": r"you may not use (?:this|these) \w+ except in compliance with the license",
+    "apache-copy": r"you may obtain a copy of the license at https? www apache org licenses license 2 0",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and(?: or)? "
+                 r"associated documentation",
+    "mit-condition": r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in "
+                     r"all copies or substantial portions of the software",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification (?:are|is) permitted"
+                 r"(?: subject to the limitations in the disclaimer below)? provided that the following conditions are met",
+}
+
+
+def _patterns() -> tuple[str, dict[str, str]]:
+    """A pattern that finds every known sentence in normalised words, and one for each identifier to tell them apart."""
+    fixed = {name: WORDINGS.get(name, re.sub(r"[\W_]+", " ", sentence.lower()).strip())
+             for name, sentence in SENTENCES.items() if name not in NAMES}
+    names = "|".join(NAMES.values())
+    known = rf"(?:\G (?:and|or)(?: the)?| (?<! not )(?:{_OPENINGS})) (?:{names})(?= )| (?:{'|'.join(fixed.values())})(?= )"
+    spelled = {name: f" (?:{pattern})$".replace("license", "licen[cs]e") for name, pattern in (NAMES | fixed).items()}
+    return known.replace("license", "licen[cs]e"), spelled
 
-def known_sentences(text: Column) -> Column:
-    """The identifiers of a text's licence sentences, in order.
 
-    A sentence ends at a line break, or at a full stop, semicolon or comma that ends what is known; so each line is
-    cut after ``.``, ``!``, ``?`` and ``;`` before white space.  Lines far longer than any known sentence are still cut
-    and looked up; only pieces that are too long themselves are passed over.
+def normalised(text: Column) -> Column:
+    """Lower-case letters and digits with single blanks between and around them.
+
+    Comment marks made of letters (``dnl``, ``rem`` and ``c`` at the start of a line) go as other marks do, and the plus
+    of a version such as ``GPLv3+`` is put in words.
     """
-    longest = 2 * max(map(len, SENTENCES.values()))
-    pieces = F.filter(F.split(text, r"\n|(?<=[.!?;])[ \t]+"), lambda s: F.length(s).between(8, longest))
-    known = F.create_map(*[x for name, s in SENTENCES.items() for x in (normalised(F.lit(s)), F.lit(name))])
-    return F.filter(F.transform(pieces, lambda s: F.try_element_at(known, normalised(s))), lambda name: name.isNotNull())
+    later = F.replace(F.replace(F.lower(text), F.lit("3+"), F.lit("3 or later")), F.lit("3.0+"), F.lit("3.0 or later"))
+    gap, mark = r"[^\p{L}\p{N}]+", "(?:dnl|rem|c)"
+    return F.concat(F.lit(" "), F.regexp_replace(later, rf"{gap}(?:{mark}(?<=\n[ \t@]{{0,8}}{mark}){gap}){{0,3}}", " "), F.lit(" "))
+
+
+def known_sentences(text: Column) -> Column:
+    """The identifiers of a text's licence sentences, in order."""
+    known, spelled = _patterns()
+
+    def identifier(sentence: Column) -> Column:
+        return F.coalesce(*[F.when(sentence.rlike(pattern), F.lit(name)) for name, pattern in spelled.items()])
+
+    return F.transform(F.regexp_extract_all(normalised(text), F.lit(known), F.lit(0)), identifier)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

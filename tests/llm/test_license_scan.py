@@ -15,6 +15,64 @@ TEXTS = {
     8: ("x " * 20_000 + ". Released under the MIT License.", ["MIT"], True),
 }
 
+# Standard notices as they stand in files; names and years are made up for the test.
+WRAPPED = [
+    ("""# Copyright 2020 Some Author
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+""", ["apache-notice", "apache-compliance", "apache-copy"], ["Apache-2.0"]),
+    ("""MIT License
+
+Copyright (c) 2020 Some Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""", ["mit-grant", "mit-condition"], ["MIT"]),
+    ("""/*
+ * Copyright (c) 2020, Some Author
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ */""", ["reserved", "bsd-grant"], ["BSD"]),
+    ("""// Copyright 2020 Some Author. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file.
+""", ["reserved", "bsd-notice"], ["BSD"]),
+    ("""dnl This program is free software: you can redistribute it and/or modify
+dnl it under the terms of the GNU General Public License as published by
+dnl the Free Software Foundation, either version 3 of the License, or
+dnl (at your option) any later version.
+""", ["gpl-any-later"], ["GPL-3.0-or-later"]),
+    ("This tool is distributed under the terms of the\nGNU General Public License v3.0.", ["gpl3-notice"], ["GPL-3.0-only"]),
+    ("My tool\nis released under the GPLv3+ licence", ["gpl-any-later"], ["GPL-3.0-or-later"]),
+    ("This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
+     ["cc-by-nc-notice"], ["CC-BY-NC-4.0"]),
+    ("// SPDX-License-Identifier: Apache-2.0 OR MIT", ["apache-notice", "mit-notice"], ["Apache-2.0", "MIT"]),
+    ("This project is licensed under the MIT Licence - see the\nfile LICENSE", ["mit-notice"], ["MIT"]),
+    ("It is not licensed under the MIT License, but was provided by the MIT museum.", [], []),
+    ("It is licensed under the GNU Lesser General Public License, version 3, or CC BY-NC-SA 4.0.", [], []),
+]
+
+
+def test_notices_wrapped_over_lines(spark):
+    rows = [(i, text) for i, (text, _, _) in enumerate(WRAPPED)]
+    found = {r.doc_id: (r.sentences, r.licenses) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (sentences, names) for i, (_, sentences, names) in enumerate(WRAPPED)}
+
 
 def test_licenses_of_texts(spark):
     rows = [(i, t, "clash") for i, (t, _, _) in TEXTS.items()]
