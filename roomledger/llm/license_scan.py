@@ -3,7 +3,8 @@
 A sentence is recognised by its words in their order, wherever it stands in the text, so it may be wrapped over lines,
 indented or set in comment marks.  What remains of a document is a short sequence of sentence identifiers, and a licence
 is found where the sentences of its rule follow each other in that sequence; other sentences may stand between them.
-Of overlapping rules the one with more sentences counts, so a full licence text is not also reported as each of its parts.
+Where rules overlap, the one with more sentences counts, so a full licence text is not also reported as each of its parts;
+the same sentence elsewhere in the document still counts by itself.
 """
 
 from __future__ import annotations
@@ -126,13 +127,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ``licenses`` lists each licence found once, in the order of ``RULES``; ``reusable`` is true if all of them allow
     reuse, and null where none was found.  A null or empty text names no licence.
     """
-    found = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(free).alias("reusable"), F.lit(f" {' '.join(parts)} ").alias("parts"))
+    # Longer rules come first, and none ends with the beginning of another, so a match that is passed over lies inside one taken.
+    by_length = sorted({" ".join(parts) for _, _, parts in RULES}, key=lambda parts: -len(parts.split()))
+    matches = F.regexp_extract_all(F.array_join("sentences", " "), F.lit(rf"(?<!\S)(?:{'|'.join(by_length)})(?!\S)"), F.lit(0))
+    table = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(free).alias("reusable"), F.lit(" ".join(parts)).alias("parts"))
                       for name, free, parts in RULES])
-    matched = F.filter(table, lambda rule: F.contains(F.col("found"), rule["parts"]))
-    widest = F.filter("matched", lambda rule: ~F.exists("matched", lambda other: F.contains(other["parts"], rule["parts"])
-                                                        & (F.length(other["parts"]) > F.length(rule["parts"]))))
+    matched = F.filter(table, lambda rule: F.array_contains(F.col("found"), rule["parts"]))
     return (documents.select("doc_id", known_sentences(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("sentences"))
-            .withColumn("found", found).withColumn("matched", matched).withColumn("matched", widest)
+            .withColumn("found", F.array_distinct(matches)).withColumn("matched", matched)
             .select("doc_id", "sentences", F.array_distinct("matched.license").alias("licenses"),
                     F.when(F.size("matched") > 0, F.forall("matched.reusable", lambda free: free)).alias("reusable")))

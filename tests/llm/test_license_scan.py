@@ -52,10 +52,10 @@ copies or substantial portions of the Software.
 // Use of this source code is governed by a BSD-style
 // license that can be found in the LICENSE file.
 """, ["reserved", "bsd-notice"], ["BSD"]),
-    ("""dnl This program is free software: you can redistribute it and/or modify
-dnl it under the terms of the GNU General Public License as published by
-dnl the Free Software Foundation, either version 3 of the License, or
-dnl (at your option) any later version.
+    ("""dnl This program is free software: you can redistribute it and/or modify
+dnl it under the terms of the GNU General Public License as published by
+dnl the Free Software Foundation, either version 3 of the License, or
+dnl (at your option) any later version.
 """, ["gpl-any-later"], ["GPL-3.0-or-later"]),
     ("This tool is distributed under the terms of the\nGNU General Public License v3.0.", ["gpl3-notice"], ["GPL-3.0-only"]),
     ("My tool\nis released under the GPLv3+ licence", ["gpl-any-later"], ["GPL-3.0-or-later"]),
@@ -86,5 +86,13 @@ def test_every_rule_is_found_in_its_own_sentences(spark):
     assert found == {i: [name] for i, (name, _, _) in enumerate(RULES)}
 
 
+def test_a_part_of_a_rule_counts_elsewhere_in_the_document(spark):
+    bsd, reserved = f"All rights reserved.\n{SENTENCES['bsd-grant']}", "The pictures: all rights reserved."
+    rows = [(1, bsd), (2, f"{bsd}\n{reserved}"), (3, f"{reserved}\n{bsd}"), (4, f"{bsd}\n{bsd}")]
+    found = {r.doc_id: (r.licenses, r.reusable) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    both = (["BSD", "all rights reserved"], False)
+    assert found == {1: (["BSD"], True), 2: both, 3: both, 4: (["BSD"], True)}
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
