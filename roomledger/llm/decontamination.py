@@ -169,8 +169,12 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows and columns of ``documents`` without those that hold a passage of the benchmark."""
-    rows, passages = find_benchmark_text(documents, benchmark)
-    hit = Scratch(documents.sparkSession, "decontamination").write(
-        rows.join(passages, "row", "left_semi").select("doc_id").distinct(), "contaminated")
-    return narrow_to(documents, hit, "doc_id", keep=False)
+    """The rows and columns of ``documents`` without those that hold a passage of the benchmark.
+
+    Each row is judged by itself, also where rows share a doc_id or have none.
+    """
+    scratch = Scratch(documents.sparkSession, "decontamination")
+    keyed, key = scratch.write_keyed(documents, "keyed")
+    rows, passages = find_benchmark_text(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    hit = scratch.write(rows.join(passages, "row", "left_semi").select(F.col("doc_id").alias(key)), "contaminated")
+    return narrow_to(keyed, hit, key, keep=False).select(documents.columns)

@@ -34,6 +34,13 @@ class Scratch:
                     target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
                     target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
+    def write_keyed(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Write ``df`` with a number for each row; return the written table and the name of the new column."""
+        key = "row_key"
+        while key in {column.lower() for column in df.columns}:
+            key += "_"
+        return self.write(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
 
 def narrow_to(df: DataFrame, ids: DataFrame, key: str, *, keep: bool = True,
               max_broadcast_rows: int = 500_000) -> DataFrame:

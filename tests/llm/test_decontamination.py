@@ -52,6 +52,14 @@ def test_overlap_equals_that_of_all_windows(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, t in rows if not found[i].contaminated}
 
 
+def test_rows_are_removed_by_themselves(spark):
+    rows = [(None, "see a b c"), (None, "clean"), (1, "a b c"), (1, "clean too"), (2, "a b")]
+    items = spark.createDataFrame([("x", "a b c")], "item_id string, text string")
+    left = without_benchmark_text(spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.lit(7)), items)
+    assert left.columns == ["doc_id", "text", "row_key"]
+    assert sorted(r.text for r in left.collect()) == ["a b", "clean", "clean too"]
+
+
 def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a b c"), (1, "z")], "doc_id long, text string")
     items = spark.createDataFrame([("x", "a b")], "item_id string, text string")
