@@ -206,7 +206,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows and columns of ``documents`` without the documents that ``near_duplicates`` does not keep."""
+    """The rows and columns of ``documents`` with one row of each group of near duplicates.
+
+    The row with the smallest doc_id stays.  Each row counts as a document of its own, also where rows share a doc_id or
+    have none; of those with one doc_id any may stay, and a row without doc_id only where no other row has one.
+    """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
-    dropped = scratch.write(near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
-    return narrow_to(documents, dropped, "doc_id", keep=False)
+    keyed, key = scratch.write_keyed(documents, "keyed")
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    groups = scratch.write(groups.join(ids, "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
+    dropped = scratch.write(groups.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias(key)), "dropped")
+    return narrow_to(keyed, dropped, key, keep=False).select(documents.columns)

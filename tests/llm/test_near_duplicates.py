@@ -80,5 +80,6 @@ def test_rows_without_id_are_kept_and_an_empty_table_stays_empty(spark):
                                   "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(table).collect()) == [
         (0, 0, True), (0, 0, True), (5, 5, True), (5, 5, True)]
-    assert without_near_duplicates(table).count() == 4
+    assert [r.doc_id for r in without_near_duplicates(table).collect()] == [5]
+    assert without_near_duplicates(table.where("doc_id is null")).count() == 1
     assert near_duplicates(table.limit(0)).count() == 0
