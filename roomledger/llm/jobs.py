@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables, each a function of ``(spark, source_dir)``.
 
 The folder holds ``documents(doc_id, text, ...)``, ``pages(page_id, url, html)``, ``benchmark(item_id, text)`` and
-``labels(doc_id, quality)`` as Parquet.  Tokenizer files are looked up in the folder that TOKENIZER_DIR names, which
+``labels(doc_id, quality)`` and ``embeddings(vec_id, embedding, label)`` as Parquet.  Tokenizer files are looked up in the folder that TOKENIZER_DIR names, which
 every executor needs under the same path.  Results carry checksums of what the operators produce, so that two runs,
 or a run and its source, can be compared without moving texts.
 """
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.chat import loss_texts, parsed_turns
 from roomledger.llm.decontamination import benchmark_overlap
+from roomledger.llm.hard_negatives import mine_hard_negatives
 from roomledger.llm.license_scan import scan_licenses
 from roomledger.llm.near_duplicates import near_duplicates
 from roomledger.llm.packing import ID_BYTES, pack
 from roomledger.llm.quality_model import score_quality
 from roomledger.llm.quality_rules import rate_documents
+from roomledger.llm.repeated_passages import cut_repeated_passages
 from roomledger.llm.token_files import read_token_files, write_token_files
 from roomledger.llm.url_rules import judge_urls
 from roomledger.llm.web_archive import read_records, write_archives
+from roomledger.llm.whitening import whiten
 from roomledger.session import warehouse_root
 
 #: Host, path and verdict of each URL rule.
@@ -109,3 +112,34 @@ def benchmark_text(spark: SparkSession, source_dir: str) -> DataFrame:
     found = benchmark_overlap(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def whole_vectors(embeddings: DataFrame, scale: int, shift: int = 0) -> DataFrame:
+    """``embeddings`` whose entries are all finite, with ``vector``: each entry times ``scale``, rounded down, plus ``shift``."""
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return embeddings.where(finite).withColumn("vector", F.transform(vector, lambda x: F.floor(x * scale) + shift))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh has its label moved on by one, as label noise."""
+    rows = whole_vectors(read(spark, source_dir, "embeddings"), 256)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.select("vec_id", label.alias("label"), "vector"), every=50)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's first 32 whitened coordinates, one row each.
+
+    The shift by a million puts the vectors far from zero, where sums with rounding errors would go wrong.
+    ``deviation`` is null where it exceeds a long.
+    """
+    found = whiten(whole_vectors(read(spark, source_dir, "embeddings"), 64, 1_000_000), components=32)
+    return (found.select("*", F.posexplode("whitened").alias("at", "coordinate"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+                    F.col("coordinate").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere too, and a digest of the words left."""
+    return cut_repeated_passages(read(spark, source_dir, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
