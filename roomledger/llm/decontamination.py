@@ -78,7 +78,7 @@ def _counter(bitmap, sizes: list[int]):
             for at in range(0, batch.num_rows, _ROWS):
                 found = [_found(h, size, bitmap.value)[1]
                          for h in (word_hashes(words(t)) for t in texts(batch.column(0).slice(at, _ROWS))) for size in sizes]
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
+                values, counts = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_counts=True)
                 yield pa.record_batch([pa.array(values, pa.int64()), pa.array(counts, pa.int64())], ["shingle", "n"])
     return count
 
@@ -110,14 +110,13 @@ def _finder(bitmap, sizes: list[int]):
     return find
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The documents ``(row, doc_id, n_words)`` and the passages found in them ``(row, item_id, first, after)``.
 
     ``row`` numbers the rows of ``documents(doc_id, text, ...)``; a passage covers the words from ``first`` up to but
     not including ``after``.  Items ``(item_id, text, ...)`` of fewer than ten words are one window of their length.
     """
     spark = documents.sparkSession
-    scratch = Scratch(spark, "decontamination")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     windows = scratch.write(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string"))
@@ -155,7 +154,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts have no words and hold nothing, as items and as documents.  An item without item_id marks words but is not
     listed; repeated items count once.  Rows that share a doc_id are judged each by itself.
     """
-    rows, passages = find_benchmark_text(documents, benchmark)
+    rows, passages = find_benchmark_text(documents, benchmark, Scratch(documents.sparkSession, "decontamination"))
     before = Window.partitionBy("row").orderBy("first", "after").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("after") - F.greatest("first", F.coalesce(F.max("after").over(before), F.lit(0))))
     hits = (passages.select("row", "first", "after").distinct().withColumn("new", covered)
@@ -168,13 +167,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         (n_hit > 0).alias("contaminated"))
 
 
-def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_benchmark_text(documents: DataFrame, benchmark: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The rows and columns of ``documents`` without those that hold a passage of the benchmark.
 
     Each row is judged by itself, also where rows share a doc_id or have none.
     """
-    scratch = Scratch(documents.sparkSession, "decontamination")
+    scratch = scratch or Scratch(documents.sparkSession, "decontamination")
     keyed, key = scratch.write_keyed(documents, "keyed")
-    rows, passages = find_benchmark_text(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    rows, passages = find_benchmark_text(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark, scratch)
     hit = scratch.write(rows.join(passages, "row", "left_semi").select(F.col("doc_id").alias(key)), "contaminated")
+    scratch.keep(keyed, hit)
     return narrow_to(keyed, hit, key, keep=False).select(documents.columns)

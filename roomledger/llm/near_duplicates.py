@@ -1,8 +1,9 @@
 """Near-duplicate documents by min-max hashing, with every link confirmed on whole shingle sets.
 
 Under each permutation of the shingles both the smallest and the largest value are kept, so one hash evaluation
-gives two signature values.  Bands of signature values deal documents into buckets; a pair at the similarity
-threshold misses every bucket with a chance below one in 100,000.
+gives two signature values.  Bands of signature values deal documents into buckets; a pair of long texts at
+the similarity threshold misses every bucket with a chance below one in 100,000.  Texts of a few words have too few
+shingles for that: two texts of 7 and 8 words that share 3 of 4 shingles are missed with a chance of one in 3,000.
 
 Only what changes a component is compared.  Documents with equal shingle sets are one node from the start.  Then
 come, in turn, each node with the smallest node it met in a bucket, each node with the smallest node of every
@@ -139,7 +140,7 @@ def _plausible(a: Column, b: Column) -> Column:
             & (_differing(a["sketch"], b["sketch"]) <= SHORT_DIFFERENCE))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``documents(doc_id, text, ...)``.
 
     Two documents are linked if their sets of five-word shingles have a Jaccard similarity of at least 0.75.
@@ -149,8 +150,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shingle.  Rows that share a doc_id count as one document for the links.  A row without doc_id is linked with
     nothing, has no component and is kept.  Other columns are ignored.
     """
-    spark = documents.sparkSession
-    scratch = Scratch(spark, "near-duplicates")
+    scratch = scratch or Scratch(documents.sparkSession, "near-duplicates")
+    source = documents
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = scratch.write(documents.mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"), "signatures")
@@ -199,23 +200,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                      & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.bucket")))  # once per pair
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
+    scratch.keep(source, signed, same_set, components)
     result = labelled(signed.select("doc_id", "n_shingles", "set_key").join(same_set, "set_key", "left"), "node", "label")
     component = F.coalesce("label", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The rows and columns of ``documents`` with one row of each group of near duplicates.
 
     The row with the smallest doc_id stays.  Each row counts as a document of its own, also where rows share a doc_id or
     have none; of those with one doc_id any may stay, and a row without doc_id only where no other row has one.
     """
-    scratch = Scratch(documents.sparkSession, "near-duplicates")
+    scratch = scratch or Scratch(documents.sparkSession, "near-duplicates")
     keyed, key = scratch.write_keyed(documents, "keyed")
-    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), scratch).select(F.col("doc_id").alias("row"), "component_id")
     ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     groups = scratch.write(groups.join(ids, "row"), "groups")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
     dropped = scratch.write(groups.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias(key)), "dropped")
+    scratch.keep(keyed, dropped)
     return narrow_to(keyed, dropped, key, keep=False).select(documents.columns)

@@ -40,7 +40,7 @@ def _encoded(tokenizer_file: str, end_id: int):
     return encode
 
 
-def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 0, scratch: Scratch | None = None) -> DataFrame:
     """One row per piece of a document of ``documents(doc_id, text, ...)``.
 
     ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``: the ids (little-endian, unsigned, 32 bits)
@@ -50,7 +50,7 @@ def pack(documents: DataFrame, tokenizer_file: str, length: int = 1024, end_id:
     A null or empty text gives its ``end_id`` alone.  Rows that share a doc_id, or have none, are documents of their
     own.  An empty table gives no pieces.  Other columns are ignored.
     """
-    scratch = Scratch(documents.sparkSession, "packing")
+    scratch = scratch or Scratch(documents.sparkSession, "packing")
     encoded = scratch.write(
         documents.select("doc_id", F.col("text").cast("string"))
         .mapInArrow(_encoded(tokenizer_file, end_id), "doc_id long, ids binary, part int, before long"), "encoded")

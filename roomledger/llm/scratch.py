@@ -18,6 +18,7 @@ class Scratch:
         self.spark = spark
         self.root = warehouse_root(spark, label)
         self._written: list[str] = []
+        self._gone: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return a DataFrame that reads it back."""
@@ -26,13 +27,24 @@ class Scratch:
         self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _paths(self, tables: tuple[DataFrame, ...]) -> set[str]:
+        """Folders of written tables that ``tables`` read."""
+        files = [file for table in tables for file in table.inputFiles()]
+        return {path for path in self._written if any(f"{path}/" in file for file in files)}
+
+    def _delete(self, paths: set[str]) -> None:
+        for path in paths - self._gone:
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            self._gone.add(path)
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables that ``write`` returned."""
-        for table in tables:
-            for path in self._written:
-                if any(f"{path}/" in file for file in table.inputFiles()[:1]):
-                    target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                    target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        self._delete(self._paths(tables))
+
+    def keep(self, *tables: DataFrame) -> None:
+        """Delete every table written so far but those that ``tables`` read."""
+        self._delete(set(self._written) - self._paths(tables))
 
     def write_keyed(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
         """Write ``df`` with a number for each row; return the written table and the name of the new column."""

@@ -1,6 +1,7 @@
-"""Token ids of whole texts by a tokenizer file, encoding each distinct word once per worker.
+"""Token ids of whole texts by a tokenizer file.
 
-Encoding a text costs far more than looking its words up.  A text is cut before white space that follows a visible
+Plain byte-level byte-pair tokenizers run in the ``tiktoken`` library, which gives the same ids in a fraction of the
+time.  For others each distinct word is encoded once per worker: encoding a text costs far more than looking its words up.  A text is cut before white space that follows a visible
 character; the byte-pair tokenizers this serves never join the two sides of such a cut, so the ids of the pieces are
 the ids of the text.  Texts for which that is in doubt, because they hold one of the tokenizer's own special strings or
 a rare white-space character, are encoded whole.
@@ -8,11 +9,13 @@ a rare white-space character, are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 _PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
@@ -85,7 +88,47 @@ class TextEncoder:
         return list(map(b"".join, ids))
 
 
+# How byte-level tokenizers cut a text into words.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: itself where visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def byte_ranks(path: str) -> dict[bytes, int] | None:
+    """The vocabulary by byte strings, if merging pairs in the order of their ids is all the tokenizer does."""
+    with open(path, encoding="utf-8") as file:
+        config = json.load(file)
+    model, words = config["model"], config["pre_tokenizer"] or {}
+    plain = (model["type"] == "BPE" and not config["normalizer"] and words.get("type") == "ByteLevel" and words.get("use_regex", True)
+             and not words.get("add_prefix_space") and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    if not plain:
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    special = {t["content"] for t in config["added_tokens"]}
+    byte_of = _byte_of()
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+    return ranks if merged == sorted(merged) and all(bytes([b]) in ranks for b in range(256)) else None
+
+
+class ByteTextEncoder(TextEncoder):
+    """For tokenizers that ``byte_ranks`` accepts; rare characters and special strings are left to the tokenizer itself."""
+
+    def __init__(self, path: str, ranks: dict[bytes, int]):
+        super().__init__(path)
+        self._fast = tiktoken.Encoding("file", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        return [self._encode([t])[0] if _RARE.search(t) or any(special in t for special in self._special)
+                else self._fast.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes() for t in (t or "" for t in texts)]
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder for this file; it outlives a task, so later tasks find the words of earlier ones."""
-    return TextEncoder(path)
+    ranks = byte_ranks(path)
+    return ByteTextEncoder(path, ranks) if ranks else TextEncoder(path)

@@ -67,3 +67,12 @@ def test_empty_tables(spark):
     assert [r.n_hit for r in benchmark_overlap(some, items.limit(0)).collect()] == [0, 0]
     assert benchmark_overlap(some.limit(0), items).count() == 0
     assert without_benchmark_text(some, items.limit(0)).count() == 2
+
+
+def test_benchmark_without_words_and_plans_that_are_fixed_beforehand(spark):
+    some = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert [r.n_hit for r in benchmark_overlap(some, spark.createDataFrame([("x", "...")], "item_id string, text string")).collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
