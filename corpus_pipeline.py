@@ -2,6 +2,7 @@
 
 Each stage takes the documents its predecessor left and returns those that remain, with all their columns; the last
 returns the packed pieces.  Stages are written before the next one starts, so a stopped run loses one stage at most.
+What a stage has gathered for its output is deleted when the next one begins.
 """
 
 from __future__ import annotations
@@ -17,6 +18,17 @@ from roomledger.llm.quality_rules import good_documents
 from roomledger.llm.scratch import Scratch
 
 
+_open: list[Scratch] = []
+
+
+def _tables(spark: SparkSession, stage: str) -> Scratch:
+    """A place for a stage's tables; those of the stage before have served their purpose and go."""
+    while _open:
+        _open.pop().keep()
+    _open.append(Scratch(spark, stage))
+    return _open[-1]
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the voting rules find good."""
     return good_documents(docs)
@@ -29,17 +41,17 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, _tables(spark, "near-duplicates"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    return without_benchmark_text(docs, read(spark, sf_dir, "benchmark"))
+    return without_benchmark_text(docs, read(spark, sf_dir, "benchmark"), _tables(spark, "decontamination"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The remaining documents' token ids as pieces of sequences of 1024."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"), scratch=_tables(spark, "packing"))
 
 
 STAGES = [
@@ -57,4 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = scratch.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        scratch.keep(docs)
+    _tables(spark, "done")
     return docs
