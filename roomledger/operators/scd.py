@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions import differs_any
@@ -94,7 +93,7 @@ def versioned_delta_union(target: DataFrame, feed: DataFrame, key: str, tracked:
     return keyed.unionByName(unkeyed)
 
 
-def _next_keys(new_rows: DataFrame, target: DataFrame, key_col: str, stage_path: str) -> DataFrame:
+def next_keys(new_rows: DataFrame, target: DataFrame, key_col: str, stage_path: str) -> DataFrame:
     """Give new rows keys above every existing key, dense among themselves."""
     top = target.agg(F.max(key_col).alias("m")).first()["m"] or 0
     keyed = with_dense_key(new_rows.drop(key_col), "_k", stage_path)
@@ -102,9 +101,12 @@ def _next_keys(new_rows: DataFrame, target: DataFrame, key_col: str, stage_path:
 
 
 def versioned_merge_batch(target: DataFrame, batch: DataFrame, key: str, tracked: list[str],
-                          key_col: str, stage_path: str) -> DataFrame:
+                          key_col: str, stage_path: str, everything: DataFrame | None = None) -> DataFrame:
     """Type 2 merge of one batch (at most one row per natural key, one effective date each).
 
+    ``target`` holds all versions of the batch's keys; ``everything`` is the whole dimension where that is more, so that
+    new keys exceed all there are.
+
     A current version that differs from its batch row expires the day before
     the row's effective date, and the row becomes a new current version (one
     per expired version).  A batch row whose key has no version at all is
@@ -130,68 +132,86 @@ def versioned_merge_batch(target: DataFrame, batch: DataFrame, key: str, tracked
     new_rows = (versions.unionByName(inserts)
                 .withColumns({"expire_date": F.lit(FAR_FUTURE), "current_flag": F.lit(CURRENT)})
                 .select(*target.columns))
-    return kept.unionByName(_next_keys(new_rows, target, key_col, stage_path).select(*target.columns))
-
-
-def _fold_versions(tracked: list[str], schema: pa.Schema):
-    """Per natural key: apply its feed rows in effective-date order to its versions."""
-    def differs(a: dict, b: dict) -> bool:
-        return any(a[c] is not None and b[c] is not None and a[c] != b[c] for c in tracked)
-
-    def fold(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        versions = [r for r in rows if not r["_is_feed"]]
-        feed = sorted((r for r in rows if r["_is_feed"]), key=lambda r: r["effective_date"])
-        for d in feed:
-            current = [v for v in versions if v["current_flag"] == CURRENT]
-            if not versions:
-                versions.append(dict(d, current_flag=CURRENT, expire_date=FAR_FUTURE, _is_feed=False))
-                continue
-            for v in current:
-                if differs(v, d):
-                    v["current_flag"] = EXPIRED
-                    v["expire_date"] = d["effective_date"] - dt.timedelta(days=1)
-                    versions.append(dict(d, current_flag=CURRENT, expire_date=FAR_FUTURE, _is_feed=False))
-        out = [{f.name: v.get(f.name) for f in schema} for v in versions]
-        return pa.Table.from_pylist(out, schema=schema)
-    return fold
+    return kept.unionByName(next_keys(new_rows, target if everything is None else everything, key_col, stage_path).select(*target.columns))
+
+
+def fold_versions(target: DataFrame, feed: DataFrame, key: str, tracked: list[str], key_col: str) -> DataFrame:
+    """The versions of all keys of ``target`` and ``feed`` after the feed's full states took effect, oldest first.
+
+    New versions have no ``key_col`` yet.  The change rule is not transitive (a change to or from null is ignored), so
+    each key's states are folded in order.  A key's group holds its versions and one state per effective date.
+    """
+    cols = target.columns
+    types = dict(target.dtypes)
+
+    def row(values: dict[str, Column]) -> Column:
+        return F.struct(*[values.get(c, F.lit(None)).cast(types[c]).alias(c) for c in cols])
+
+    def apply(versions: Column, state: Column) -> Column:
+        new = row({key: state[key], **{c: state[c] for c in tracked}, "effective_date": state["effective_date"],
+                   "expire_date": F.lit(FAR_FUTURE), "current_flag": F.lit(CURRENT)})
+
+        def changed(version: Column) -> Column:
+            return ((version["current_flag"] == CURRENT)
+                    & differs_any([version[c] for c in tracked], [state[c] for c in tracked]))
+
+        expired = F.transform(versions, lambda v: F.when(changed(v), row(
+            {c: v[c] for c in cols} | {"current_flag": F.lit(EXPIRED), "expire_date": F.date_sub(state["effective_date"], 1)}))
+            .otherwise(row({c: v[c] for c in cols})))
+        return F.when(F.size(versions) == 0, F.array(new)).otherwise(
+            F.concat(expired, F.transform(F.filter(versions, changed), lambda _: new)))
+
+    old = target.select(key, row({c: F.col(c) for c in cols}).alias("version"), F.lit(None).alias("state"))
+    state = F.struct("effective_date", key, *tracked)
+    both = old.unionByName(feed.select(key, F.lit(None).alias("version"), state.alias("state")))
+    groups = both.groupBy(key).agg(F.collect_list("version").alias("versions"), F.sort_array(F.collect_list("state")).alias("states"))
+    return groups.select(F.inline(F.aggregate("states", F.col("versions"), apply)))
+
+
+def checked_feed(feed: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """The feed's distinct states; two different ones for a key and date are an error."""
+    feed = feed.select(key, *tracked, "effective_date").distinct()
+    assert_unique_keys(feed, [key, "effective_date"], "versioned feed")
+    return feed
 
 
 def versioned_apply(target: DataFrame, feed: DataFrame, key: str, tracked: list[str], key_col: str,
                     stage_path: str) -> DataFrame:
     """Type 2 history: apply a feed of full states in effective-date order, one merge per date.
 
-    Equivalent to running :func:`versioned_merge_batch` once per effective
-    date, but in one job: only keys present in the feed are touched, their
-    versions and feed rows meet in one group per key, and a small sequential
-    fold applies the dates in order.  A group holds the key's versions and at
-    most one feed row per effective date (checked below), so its size grows
-    with the feed's span of dates, never with the volume of other tables.  The rule is not
-    transitive (a change to or from null is ignored), so the fold has to see
-    the feed in order; it runs as a grouped Arrow function.
+    Equivalent to running :func:`versioned_merge_batch` once per effective date, but in one job in which only keys
+    present in the feed are touched.
     """
-    feed = feed.select(key, *tracked, "effective_date").distinct()
-    assert_unique_keys(feed, [key, "effective_date"], "versioned feed")
+    feed = checked_feed(feed, key, tracked)
     touched = feed.select(key).distinct()
-    untouched = target.join(touched, key, "left_anti")
     cols = target.columns
-    old = target.join(touched, key, "left_semi").withColumn("_is_feed", F.lit(False))
-    new = (feed.withColumns({key_col: F.lit(None).cast("long"), "expire_date": F.lit(None).cast("date"),
-                             "current_flag": F.lit(None).cast("string"), "_is_feed": F.lit(True)})
-           .select(*cols, "_is_feed"))
-    both = old.select(*cols, "_is_feed").unionByName(new)
-    out_schema = target.schema
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
-    folded = both.groupBy(key).applyInArrow(_fold_versions(tracked, arrow_schema), out_schema)
     # Written once: both the kept and the new versions read the same fold output.
-    folded = materialise(folded, f"{stage_path}-fold")
-    existing = folded.filter(F.col(key_col).isNotNull())
-    fresh = folded.filter(F.col(key_col).isNull())
-    return (untouched.select(*cols).unionByName(existing.select(*cols))
-            .unionByName(_next_keys(fresh, target, key_col, f"{stage_path}-keys").select(*cols)))
+    folded = materialise(fold_versions(target.join(touched, key, "left_semi"), feed, key, tracked, key_col), f"{stage_path}-fold")
+    existing, fresh = folded.filter(F.col(key_col).isNotNull()), folded.filter(F.col(key_col).isNull())
+    return (target.join(touched, key, "left_anti").select(*cols).unionByName(existing.select(*cols))
+            .unionByName(next_keys(fresh, target, key_col, f"{stage_path}-keys").select(*cols)))
 
 
-def _arrow_type(t):
-    from pyspark.sql import types as T
-    return {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(),
-            T.DateType: pa.date32(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_()}[type(t)]
+def corrected_history(history: DataFrame, first: DataFrame, feed: DataFrame, corrections: DataFrame, key: str,
+                      tracked: list[str], key_col: str, stage_path: str) -> tuple[DataFrame, DataFrame]:
+    """``(history, feed)`` as if the feed had held ``corrections`` from the start.
+
+    A correction takes the place of the feed's state for its key and date, or joins the feed.  Only the keys it names
+    are folded anew, from their versions ahead of the feed (``first``).  A version that comes out as it was, save for
+    its expiry, keeps its key; of equal versions, as many as there are now.
+    """
+    corrections = checked_feed(corrections, key, tracked)
+    feed = (checked_feed(feed, key, tracked).join(corrections.select(key, "effective_date"), [key, "effective_date"], "left_anti")
+            .unionByName(corrections))
+    touched = corrections.select(key).distinct()
+    folded = fold_versions(first.join(touched, key, "left_semi"), feed.join(touched, key, "left_semi"), key, tracked, key_col)
+    same = [key, *tracked, "effective_date"]
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.col(key_col).asc_nulls_last()))
+    known = (history.join(touched, key, "left_semi").withColumn("_n", nth)
+             .select(F.col(key_col).alias("_known"), F.struct(*same, "_n").alias("_version")))
+    folded = folded.withColumn("_n", nth).withColumn("_version", F.struct(*same, "_n"))
+    kept = materialise(folded.join(known, folded["_version"].eqNullSafe(known["_version"]), "left")
+                       .withColumn(key_col, F.col("_known")).select(*history.columns), f"{stage_path}-corrected")
+    fresh = next_keys(kept.where(F.col(key_col).isNull()), history, key_col, f"{stage_path}-keys")
+    return (history.join(touched, key, "left_anti").unionByName(kept.where(F.col(key_col).isNotNull()))
+            .unionByName(fresh.select(*history.columns))), feed

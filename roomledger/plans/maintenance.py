@@ -1,10 +1,8 @@
 """Maintenance runs: change feeds applied to the dimensions, late facts
 loaded against the right listing version, incremental review loads.
 
-Runs that must survive a stop keep a commit record next to their output:
-each applied batch is written to a new folder, and only then is a small
-record naming that folder written.  A restart reads the records, resumes
-from the last committed version and skips every recorded batch.
+Runs that must survive a stop record each batch with its output and skip
+the recorded ones when started again.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from roomledger.functions import differs_any, differs_any_null_safe, parse_ymd,
 from roomledger.operators.keys import with_dense_key
 from roomledger.operators.scd import (
     CURRENT,
+    corrected_history,
     insert_only,
     overwrite,
     versioned_apply,
@@ -29,6 +27,7 @@ from roomledger.operators.scd import (
 from roomledger.plans.dims import HOST_ATTRS, listing_rows
 from roomledger.plans.facts import review_fact_rows
 from roomledger.plans.warehouse import Warehouse, build_all
+from roomledger.sources.buckets import BucketedTable
 from roomledger.sources.store import append_table, materialise, table_exists
 
 VERSION_TRACKED = ["name", "property_type", "room_type", "price", "accommodates", "amenities", "description"]
@@ -117,47 +116,45 @@ def listing_scd2_apply(wh: Warehouse) -> DataFrame:
     return wh.put("listing_history", result)
 
 
-def _read_commits(spark: SparkSession, state_dir: str) -> list:
-    try:
-        return (spark.read.schema("effective_date date, rows long, path string, committed_at timestamp")
-                .json(f"{state_dir}/_commits/*").orderBy("effective_date").collect())
-    except AnalysisException:
-        return []
-
-
 def apply_listing_history(spark: SparkSession, base_dim: DataFrame, feed: DataFrame, state_dir: str,
                           max_batches: int | None = None) -> DataFrame:
     """Apply the feed one effective date at a time, resumable.
 
-    Each batch's result is written to a new folder, then a commit record
-    (effective date, folder) is written as its own small table.  On start the
-    records are read; the last committed version is the starting point and
-    recorded dates are skipped.  A feed that has changed up to the last recorded date is an error: versions
-    are dated in order, so its late rows cannot be added any more.  ``max_batches`` stops early (a planned stop).
-    Returns the dimension as of the last committed batch.
+    The dimension lies in buckets by listing, of which each date rewrites those its listings are in (see
+    :class:`BucketedTable`).  On start the dates on record are skipped.  A feed whose rows up to the last recorded date
+    are not the ones applied is an error: versions are dated in order, so they cannot be added any more
+    (:func:`correct_listing_history` does that).  ``max_batches`` stops early (a planned stop).  Returns the dimension
+    as of the last date on record.
     """
-    commits = _read_commits(spark, state_dir)
-    done = {r["effective_date"]: r["rows"] for r in commits}
-    current = spark.read.parquet(commits[-1]["path"]) if commits else base_dim
-    dates = {r[0]: r[1] for r in feed.groupBy("effective_date").count().orderBy("effective_date").collect()}
-    changed = [d for d, n in dates.items() if commits and d <= commits[-1]["effective_date"] and done.get(d) != n]
+    history = BucketedTable(spark, state_dir, ["listing_id"])
+    if not history.committed(0):
+        history.write(0, base_dim)
+    content = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(*sorted(feed.columns)).cast("decimal(38,0)")))
+    dates = {r[0]: r[1] for r in feed.groupBy("effective_date").agg(content).orderBy("effective_date").collect()}
+    done = {dt.date.fromordinal(r["number"]): r["digest"] for r in history.records("number > 0")}
+    changed = [day for day in sorted(dates.keys() | done.keys()) if done and day <= max(done) and done.get(day) != dates.get(day)]
     if changed:
-        raise ValueError(f"the feed has new rows for {changed[0]}, but is applied up to {commits[-1]['effective_date']}")
-    applied = 0
-    for day in [d for d in dates if d not in done]:
-        if max_batches is not None and applied >= max_batches:
-            break
-        tag = f"{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        merged = versioned_merge_batch(current, feed.filter(F.col("effective_date") == F.lit(day)),
-                                       "listing_id", VERSION_TRACKED, "listing_dim_id",
-                                       f"{state_dir}/_stage/{tag}")
-        path = f"{state_dir}/versions/{tag}"
-        current = materialise(merged, path)
-        record = spark.createDataFrame([(day, dates[day], path, dt.datetime.now(dt.timezone.utc))],
-                                       "effective_date date, rows long, path string, committed_at timestamp")
-        record.coalesce(1).write.json(f"{state_dir}/_commits/{tag}")  # what a stopped start left is not in the way
-        applied += 1
-    return current
+        raise ValueError(f"the feed has new rows for {changed[0]}, or lacks some, but is applied up to {max(done)}")
+    for day in [d for d in dates if d not in done][:max_batches]:
+        batch = feed.filter(F.col("effective_date") == F.lit(day))
+        touched = history.touched(batch)
+        merged = versioned_merge_batch(history.current(only=touched), batch, "listing_id", VERSION_TRACKED, "listing_dim_id",
+                                       f"{state_dir}/_stage/{day.isoformat()}-{uuid.uuid4().hex[:8]}", history.current())
+        history.write(day.toordinal(), merged, touched, dates[day])
+    return history.current()
+
+
+def correct_listing_history(wh: Warehouse, corrections: DataFrame) -> DataFrame:
+    """The stored listing history after late or corrected states of the feed, which is stored with it.
+
+    Corrections may come one by one, in any order, or all at once, and applying them again changes nothing.
+    """
+    history = wh.table("listing_history") if wh.has("listing_history") else listing_scd2_apply(wh)
+    feed = wh.table("listing_feed") if wh.has("listing_feed") else listing_feed(wh)
+    history, feed = corrected_history(history, wh.table("listing_dim"), feed, corrections, "listing_id", VERSION_TRACKED,
+                                      "listing_dim_id", wh.stage_path("listing_correction"))
+    wh.replace({"listing_history": wh.write_aside("listing_history", history), "listing_feed": wh.write_aside("listing_feed", feed)})
+    return wh.table("listing_history")
 
 
 def listing_history_restart(wh: Warehouse, state_dir: str | None = None,

@@ -183,7 +183,7 @@ class Warehouse:
         Only folders that this object wrote are removed: a parent's tables, or those of an earlier session that
         others may have open, stay on disk unlisted.
         """
-        old = [path for name in versions for path in self.folders(name)]
+        old = [path for name in versions if self.has(name) for path in self.folders(name)]
         self._paths |= versions
         for name in versions:
             self._appended.pop(name, None)

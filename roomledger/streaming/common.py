@@ -1,12 +1,8 @@
-"""Helpers shared by the streaming jobs: stream sources and versioned sinks."""
+"""Helpers shared by the streaming jobs."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomledger.sources.tables import SOURCE_SCHEMAS
 
@@ -26,40 +22,6 @@ def stream_source(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
-class VersionedSink:
-    """A table whose every micro-batch writes a new version plus a commit record.
-
-    ``write(batch_id, df)`` is idempotent: a batch already recorded (a replay
-    after a failure between the write and the stream's own commit) is skipped.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def _newest(self, condition: str):
-        """The commit record of the newest batch that meets the condition."""
-        try:
-            return (self.spark.read.schema("batch_id long, path string").json(f"{self.folder}/_commits/*")
-                    .where(condition).orderBy(F.col("batch_id").desc()).first())
-        except AnalysisException:
-            return None
-
-    def committed(self, batch_id: int) -> bool:
-        return self._newest(f"batch_id = {batch_id}") is not None
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """The newest version, or the newest that was written ahead of batch ``before``."""
-        newest = self._newest("true" if before is None else f"batch_id < {before}")
-        return self.spark.read.parquet(newest["path"]) if newest else None
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        path = f"{self.folder}/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        record = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.folder}/_commits/{batch_id:08d}")
-
-
 def upsert_by_key(previous: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``previous`` whose key is not in ``changed``, plus ``changed``."""
     if previous is None:

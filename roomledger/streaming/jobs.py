@@ -9,9 +9,10 @@ from roomledger.functions import parse_ymd
 from roomledger.operators.scd import overwrite
 from roomledger.plans.dims import HOST_ATTRS
 from roomledger.plans.maintenance import latest_host_updates
+from roomledger.sources.buckets import BucketedTable
 from roomledger.sources.store import materialise, table_exists
 from roomledger.sources.tables import listing_rows
-from roomledger.streaming.common import VersionedSink, ids_absent, stream_source, upsert_by_key
+from roomledger.streaming.common import ids_absent, stream_source, upsert_by_key
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -29,8 +30,8 @@ def host_updates_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     State is the latest update per host (by updated_at); an older row can
     never replace a newer one, and repeats change nothing.  Each batch
-    recomputes only the hosts it touches: their scraped rows overwritten by
-    their latest update.  The result equals applying the whole feed at once,
+    recomputes only the hosts it touches (their scraped rows overwritten by
+    their latest update) and rewrites only the buckets they lie in.  The result equals applying the whole feed at once,
     whatever the split into batches and the arrival order.
     """
     scraped_path = f"{out_dir}/scraped"
@@ -39,32 +40,28 @@ def host_updates_stream(spark: SparkSession, source_dir: str, out_dir: str,
     else:
         scraped = materialise(listing_rows(spark, source_dir).select("host_id", *HOST_ATTRS).distinct(),
                               scraped_path)
-    latest_sink = VersionedSink(spark, f"{out_dir}/latest")
-    hosts_sink = VersionedSink(spark, f"{out_dir}/hosts")
+    latest, hosts = (BucketedTable(spark, f"{out_dir}/{name}", ["host_id"]) for name in ("latest", "hosts"))
+    if not hosts.committed(-1):
+        hosts.write(-1, scraped)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if hosts_sink.committed(batch_id):
+        if hosts.committed(batch_id):
             return
-        touched = batch.select("host_id").distinct()
+        touched, buckets = batch.select("host_id").distinct(), hosts.touched(batch)
         # A replayed batch may find its own first table written; it starts again from the versions before it.
-        previous = latest_sink.current(before=batch_id)
+        previous = latest.current(before=batch_id, only=buckets)
         candidates = batch.select("host_id", *HOST_ATTRS, "updated_at")
         if previous is not None:
             candidates = candidates.unionByName(previous.join(touched, "host_id", "left_semi"))
-        latest_touched = latest_host_updates(candidates)
-        latest_sink.write(batch_id, upsert_by_key(previous, latest_touched, ["host_id"]))
-        base = scraped.join(touched, "host_id", "left_semi")
-        rows = overwrite(base, latest_touched.drop("updated_at"), ["host_id"], HOST_ATTRS)
-        old_hosts = hosts_sink.current(before=batch_id)
-        if old_hosts is None:
-            old_hosts = scraped
-        kept = old_hosts.join(touched, "host_id", "left_anti")
-        hosts_sink.write(batch_id, kept.unionByName(rows))
+        updates = latest_host_updates(candidates)
+        latest.write(batch_id, upsert_by_key(previous, updates, ["host_id"]), buckets)
+        rows = overwrite(scraped.join(touched, "host_id", "left_semi"), updates.drop("updated_at"), ["host_id"], HOST_ATTRS)
+        kept = hosts.current(before=batch_id, only=buckets).join(touched, "host_id", "left_anti")
+        hosts.write(batch_id, kept.unionByName(rows), buckets)
 
     stream = stream_source(spark, source_dir, "host_updates", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint", available_now)
-    current = hosts_sink.current()
-    return current if current is not None else scraped
+    return hosts.current()
 
 
 def calendar_stream_bookings(spark: SparkSession, source_dir: str, out_dir: str,
@@ -84,7 +81,7 @@ def calendar_stream_bookings(spark: SparkSession, source_dir: str, out_dir: str,
     counts = (kinds.dropDuplicates(["date", "listing_id", "kind"]).groupBy("date")
               .agg(F.count_if(F.col("kind") == "any").alias("listings"),
                    F.count_if(F.col("kind") == "booked").alias("booked_listings")))
-    sink = VersionedSink(spark, f"{out_dir}/result")
+    sink = BucketedTable(spark, f"{out_dir}/result", ["date"], buckets=1)  # a row per day
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not sink.committed(batch_id):

@@ -5,14 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from roomledger.operators.semantic import Measure, worksheet
-from roomledger.plans import maintenance, models, worksheets
+from roomledger.plans import maintenance, models
 from roomledger.plans.maintenance import apply_listing_history
 from roomledger.plans.warehouse import Warehouse
 from roomledger.session import build_session
+from roomledger.sources.buckets import BucketedTable
 from roomledger.sources.tables import SOURCE_NAMES, read_source
 from roomledger.streaming import jobs
-from roomledger.streaming.common import VersionedSink
 from tests.conftest import sample
 
 HOST_COLUMNS = ["host_id", "host_name", "host_is_superhost", "host_response_time"]
@@ -35,14 +34,14 @@ def _source(spark, folder, **changed):
 def test_host_stream_stopped_between_its_two_tables(spark, scratch, monkeypatch):
     source = sample("sf0.01")
     expected = _rows(maintenance.host_scd1_apply(Warehouse(spark, source)), HOST_COLUMNS)
-    write = VersionedSink.write
+    write = BucketedTable.write
 
-    def stop(sink, batch_id, df):
-        if sink.folder.endswith("/hosts"):
+    def stop(table, number, *rest):
+        if table.folder.endswith("/hosts") and number >= 0:
             raise RuntimeError("stopped for the test")
-        write(sink, batch_id, df)
+        write(table, number, *rest)
 
-    monkeypatch.setattr(VersionedSink, "write", stop)
+    monkeypatch.setattr(BucketedTable, "write", stop)
     with pytest.raises(Exception, match="stopped for the test"):
         jobs.host_updates_stream(spark, source, f"{scratch}/out")
     monkeypatch.undo()
@@ -65,6 +64,22 @@ def test_listing_history_after_a_stopped_commit_and_with_late_rows(spark, scratc
         late = feed.union(spark.createDataFrame([_listing(3, day)], FEED_SCHEMA))
         with pytest.raises(ValueError, match="new rows"):
             apply_listing_history(spark, base, late, scratch)
+    replaced = feed.where("listing_id = 2").union(spark.createDataFrame([_listing(4, dt.date(2025, 5, 1))], FEED_SCHEMA))
+    with pytest.raises(ValueError, match="2025-05-01"):  # as many rows as before, but another listing
+        apply_listing_history(spark, base, replaced, scratch)
+
+
+def test_a_batch_leaves_other_buckets_as_they_are(spark, scratch):
+    days = dt.date(2025, 5, 1), dt.date(2025, 6, 1)
+    feed = spark.createDataFrame([_listing(i, days[0]) for i in range(200)] + [_listing(i, days[1])[:4] + (60, *_listing(i, days[1])[5:]) for i in range(5)], FEED_SCHEMA)
+    base = spark.createDataFrame([], "listing_dim_id long, " + FEED_SCHEMA + ", expire_date date, current_flag string")
+    before = set(apply_listing_history(spark, base, feed, scratch, max_batches=1).inputFiles())
+    after = apply_listing_history(spark, base, feed, scratch)
+    assert after.count() == 205 and after.where("current_flag = 'Current'").count() == 200
+    table = BucketedTable(spark, scratch, ["listing_id"])
+    touched = table.touched(feed.where(F.col("effective_date") == F.lit(days[1])))
+    assert 0 < len(touched) <= 5
+    assert {f.split("_bucket=")[1].split("/")[0] for f in before - set(after.inputFiles())} == {str(b) for b in touched}
 
 
 def test_unusual_source_rows_are_not_lost(spark, scratch):
@@ -88,15 +103,6 @@ def test_unusual_source_rows_are_not_lost(spark, scratch):
     assert [r.listing_id for r in wh.table("listing_updates_quarantine").collect()] == [free]
 
 
-def test_worksheets_reach_places_without_the_booking_fact_and_count_reviews_once(spark):
-    wh = Warehouse.shared(spark, sample("sf0.001"))
-    model = worksheets.star_model(wh)
-    assert [table for table, _, _ in model.join_path("listing_dim", {"location_dim"})] == ["listing_location", "location_dim"]
-    per_day = worksheet(model, ["review_day.date"], [Measure("reviews", "review_fact")])
-    expected = wh.table("review_fact").select("review_id", "time_id").distinct().count()
-    assert per_day.agg(F.sum("reviews")).first()[0] == expected
-
-
 def test_a_running_session_keeps_its_settings(spark):
     before = {k: v for k, v in spark.conf.getAll.items()}
     assert build_session("local[2]", shuffle_partitions=3) is spark

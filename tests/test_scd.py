@@ -8,6 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators.scd import (
+    CURRENT,
+    FAR_FUTURE,
+    corrected_history,
+    fold_versions,
     insert_only,
     overwrite,
     previous_value,
@@ -16,6 +20,8 @@ from roomledger.operators.scd import (
     versioned_merge_batch,
 )
 from roomledger.plans.maintenance import VERSION_TRACKED, apply_listing_history
+from roomledger.session import warehouse_root
+from roomledger.sources.store import materialise
 
 D = dt.date
 FAR = D(9999, 12, 31)
@@ -144,3 +150,44 @@ def test_batch_rejects_two_rows_for_one_listing(spark, scratch):
     with pytest.raises(ValueError):
         versioned_merge_batch(_dim(spark), feed.filter(F.col("effective_date") == D(2025, 4, 1)), "listing_id",
                               VERSION_TRACKED, "listing_dim_id", f"{scratch}/y")
+
+
+def _history_of(spark, base, feed):
+    return versioned_apply(base, feed, "k", ["a", "b"], "id", f"{warehouse_root(spark, 'test')}/stage")
+
+
+def test_corrections_equal_a_feed_that_was_right_from_the_start(spark):
+    D = dt.date
+    base = spark.createDataFrame([(1, 1, "x", None, D(2025, 1, 1), FAR_FUTURE, CURRENT), (2, 1, "x", "q", D(2025, 1, 1), FAR_FUTURE, CURRENT),
+                                  (3, 2, "y", None, D(2025, 1, 1), FAR_FUTURE, CURRENT)],
+                                 "id long, k long, a string, b string, effective_date date, expire_date date, current_flag string")
+    state = "k long, a string, b string, effective_date date"
+    feed = spark.createDataFrame([(1, "z", None, D(2025, 3, 1)), (1, "w", "p", D(2025, 4, 1)), (2, "y2", None, D(2025, 3, 1)), (9, "n", None, D(2025, 3, 1))], state)
+    corrections = [(1, "x", None, D(2025, 3, 1)), (2, None, None, D(2025, 2, 1)), (2, "y", "r", D(2025, 5, 1)), (7, "new", None, D(2025, 2, 1))]
+    replaced = {(k, day) for k, _, _, day in corrections}
+    right = spark.createDataFrame([r for r in map(tuple, feed.collect()) if (r[0], r[3]) not in replaced] + corrections, state)
+
+    def fixed(df):
+        return sorted((tuple(r)[1:] for r in df.select(*base.columns).collect()), key=repr)
+
+    stored = materialise(_history_of(spark, base, feed), warehouse_root(spark, "test"))
+    keys = {r.id: tuple(r)[1:5] for r in stored.collect()}
+    for order in ([corrections], [[c] for c in corrections], [[c] for c in reversed(corrections)] + [corrections]):
+        history, own_feed = stored, feed
+        for part in order:
+            history, own_feed = corrected_history(history, base, own_feed, spark.createDataFrame(part, state), "k", ["a", "b"], "id", f"{warehouse_root(spark, 'test')}/stage")
+            history, own_feed = (materialise(x, warehouse_root(spark, "test")) for x in (history, own_feed))
+        assert fixed(history) == fixed(_history_of(spark, base, right))
+        ids = [r.id for r in history.collect()]
+        assert len(set(ids)) == len(ids) and None not in ids
+        if order == [corrections]:
+            assert all(keys[r.id] == tuple(r)[1:5] for r in history.select(*base.columns).collect() if r.id in keys)
+    with pytest.raises(ValueError, match="versioned feed"):
+        corrected_history(stored, base, feed, spark.createDataFrame([(1, "a", None, D(2025, 3, 1)), (1, "b", None, D(2025, 3, 1))], state), "k", ["a", "b"], "id", "unused")
+
+
+def test_history_needs_no_python_worker(spark):
+    base = spark.createDataFrame([(1, 1, "x", "y", dt.date(2025, 1, 1), FAR_FUTURE, CURRENT)],
+                                 "id long, k long, a string, b string, effective_date date, expire_date date, current_flag string")
+    plan = fold_versions(base, base.select("k", "a", "b", "effective_date"), "k", ["a", "b"], "id")._jdf.queryExecution().toString()
+    assert "Arrow" not in plan and "Python" not in plan
