@@ -1,3 +1,2 @@
 """Reusable relational operators: projections, null-safe joins, dense keys,
-global ranking, slowly-changing-dimension merges, data-quality reports,
-sketches and the grain-safe semantic layer."""
+global ranking, slowly-changing-dimension merges and data-quality reports."""

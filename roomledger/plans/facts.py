@@ -18,7 +18,7 @@ Scale plan for the booking fact, the largest table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import parse_ymd, price_first_run
@@ -73,7 +73,15 @@ def build_listing_attributes(wh: Warehouse) -> DataFrame:
     return listing_attributes(wh)
 
 
-@table_builder("booking_fact", partition_by=["year"])
+LISTING_BUCKETS = 8
+
+
+def listing_bucket() -> Column:
+    """The part of the booking fact that a listing's rows lie in."""
+    return F.pmod(F.xxhash64("listing_id"), F.lit(LISTING_BUCKETS)).cast("int")
+
+
+@table_builder("booking_fact", partition_by=["year", "listing_bucket"])
 def build_booking_fact(wh: Warehouse) -> DataFrame:
     days = calendar_triples(wh)
     # The listing side is written first, so the planner knows its real size:
@@ -82,13 +90,14 @@ def build_booking_fact(wh: Warehouse) -> DataFrame:
     fact = days.join(wh.table("listing_attributes"), ["listing_id", "available"])
     tdim = time_dim_small(wh).select("date", "time_id", "year", F.col("month").alias("month_name"), "day")
     fact = fact.join(tdim, "date", "left")
-    # Sorted by day inside each write task, so Parquet row-group statistics
-    # prune date windows on top of the year partitions.
-    return fact.sortWithinPartitions("year", "date").select(
+    # Each folder is written by as many tasks as its size asks for, however many read the calendar.  Sorted by day
+    # inside each, so Parquet row-group statistics prune date windows on top of the folders.
+    fact = fact.withColumns({"year": F.coalesce("year", F.year("date")), "listing_bucket": listing_bucket()})
+    return fact.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "date").select(
         F.monotonically_increasing_id().alias("booking_id"),
         "listing_id", "date",
         F.coalesce("time_id", F.date_format("date", "yyyyMMdd").cast("int")).alias("time_id"),
-        F.coalesce("year", F.year("date")).alias("year"), "month_name", F.dayofmonth("date").alias("day"),
+        "year", "listing_bucket", "month_name", F.dayofmonth("date").alias("day"),
         "available", "minimum_nights", "maximum_nights", "instant_bookable",
         *HOST_ATTRS, "country", "city", "neighborhood", "sale_total",
         "listing_dim_id", "host_key", "location_id", "available_id")

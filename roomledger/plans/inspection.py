@@ -60,19 +60,17 @@ def review_star_check(wh: Warehouse, listing_id: int = HOT_LISTING) -> DataFrame
 def rekey_review_fact(wh: Warehouse) -> DataFrame:
     """Re-key the review fact onto a rebuilt listing dimension via the natural listing id.
 
-    The rebuilt dimension gets fresh keys in a fixed order and is written first, then the re-keyed fact.  A listing
-    with two versions has two rows per fact row here; ``swap_listing_keys`` keeps each fact row's version instead and
-    replaces the warehouse's own tables.
+    The rebuilt dimension gets fresh keys in a fixed order and is written first, then the re-keyed fact; only then does
+    the new dimension take the old one's place, whose files are removed.  A listing with two versions has two rows per
+    fact row here; ``swap_listing_keys`` keeps each fact row's version instead and moves both facts.
     """
-    old_dim = wh.table("listing_dim")
+    old, fact = wh.table("listing_dim"), wh.table("review_fact").select("review_id", "listing_id", "review_scores_rating")
     order = [F.col(c).asc_nulls_first() for c in
              ["listing_id", "name", "property_type", "room_type", "price", "accommodates", "amenities",
               "description"]]
-    fresh = with_dense_key(old_dim.drop("listing_dim_id"), "listing_dim_id",
-                           wh.stage_path("listing_dim_rebuilt"), order)
-    new_dim = wh.put("listing_dim_rebuilt", fresh)
-    fact = wh.table("review_fact").select("review_id", "listing_id", "review_scores_rating")
-    rekeyed = fact.join(new_dim.select("listing_id", F.col("listing_dim_id").alias("new_listing_dim_id"),
-                                       "name", "price"), "listing_id")
-    out = wh.put("review_fact_rekeyed", rekeyed)
-    return out.select("review_id", "listing_id", "new_listing_dim_id", "name", "price", "review_scores_rating")
+    fresh = with_dense_key(old.drop("listing_dim_id"), "listing_dim_id", wh.stage_path("listing_dim_rebuilt"), order)
+    rebuilt = wh.write_aside("listing_dim", fresh.select(*old.columns))
+    versions = wh.read_aside(rebuilt).select("listing_id", F.col("listing_dim_id").alias("new_listing_dim_id"), "name", "price")
+    rekeyed = wh.put("review_fact_rekeyed", fact.join(versions, "listing_id"))
+    wh.replace({"listing_dim": rebuilt})
+    return rekeyed.select("review_id", "listing_id", "new_listing_dim_id", "name", "price", "review_scores_rating")

@@ -25,9 +25,10 @@ from roomledger.operators.scd import (
     versioned_merge_batch,
 )
 from roomledger.plans.dims import HOST_ATTRS, listing_rows
-from roomledger.plans.facts import review_fact_rows
+from roomledger.plans.facts import listing_bucket, review_fact_rows
 from roomledger.plans.warehouse import Warehouse, build_all
 from roomledger.sources.buckets import BucketedTable
+from roomledger.sources.loaded_ids import absent_rows, mark_ids
 from roomledger.sources.store import append_table, materialise, table_exists
 
 VERSION_TRACKED = ["name", "property_type", "room_type", "price", "accommodates", "amenities", "description"]
@@ -166,9 +167,14 @@ def listing_history_restart(wh: Warehouse, state_dir: str | None = None,
 # -- late facts ---------------------------------------------------------------
 def held_back_bookings(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Booking facts (without version columns, distinct) of listings in the feed,
-    dated on or after that listing's latest effective date there."""
+    dated on or after that listing's latest effective date there.
+
+    Only the folders of the feed's years and listing buckets are read.
+    """
     latest = feed.groupBy("listing_id").agg(F.max("effective_date").alias("_last"))
-    facts = wh.table("booking_fact").drop("booking_id", "listing_dim_id", "sale_total")
+    reach = latest.agg(F.year(F.min("_last")).alias("year"), F.collect_set(listing_bucket()).alias("buckets")).first()
+    facts = (wh.table("booking_fact").where((F.col("year") >= (reach["year"] or 0)) & F.col("listing_bucket").isin(reach["buckets"]))
+             .drop("booking_id", "listing_dim_id", "sale_total"))
     return (facts.join(latest, "listing_id")
             .filter(F.col("date") >= F.col("_last")).drop("_last").distinct())
 
@@ -268,18 +274,19 @@ def booking_fact_history(wh: Warehouse) -> DataFrame:
 def append_new_reviews(wh: Warehouse, reviews: DataFrame, fact_path: str) -> int:
     """Append fact rows of reviews whose id is not loaded yet; one atomic write per run.
 
+    Bitmaps beside the fact tell which ids need a look-up there (see ``roomledger.sources.loaded_ids``).
+
     Returns the number of reviews of the run not yet in the fact.  Reviews
     that yield no fact row (bad date, unknown listing) stay candidates, so a
     listing that arrives later still gets its reviews.
     """
     spark = wh.spark
     new = reviews.dropDuplicates(["id"])
-    if table_exists(spark, fact_path):
-        loaded = spark.read.parquet(fact_path).select(F.col("review_id").alias("id")).distinct()
-        new = new.join(loaded, "id", "left_anti")
-    new = materialise(new, wh.stage_path("review_run"))
+    loaded = spark.read.parquet(fact_path).select(F.col("review_id").alias("id")) if table_exists(spark, fact_path) else None
+    new = materialise(absent_rows(spark, new, "id", loaded, f"{fact_path}_ids"), wh.stage_path("review_run"))
     count = new.count()
     if count:
+        mark_ids(new, "id", f"{fact_path}_ids")
         append_table(review_fact_rows(wh, new), fact_path)
     return count
 

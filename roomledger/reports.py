@@ -201,7 +201,8 @@ def review_star_check(spark, source_dir, listing_id: int = inspection.HOT_LISTIN
 
 
 def rekey_review_fact(spark, source_dir):
-    return inspection.rekey_review_fact(warehouse(spark, source_dir))
+    """In a warehouse of its own, whose old dimension goes."""
+    return inspection.rekey_review_fact(Warehouse(spark, source_dir))
 
 
 # -- data quality -------------------------------------------------------------------

@@ -67,11 +67,14 @@ def ingest_listings(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
 
 
 def ingest_calendar(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Typed calendar written partitioned by year and month (partition pruning for date filters)."""
+    """Typed calendar written partitioned by year and month (partition pruning for date filters).
+
+    A month is written by as many tasks as its size asks for, so it has few files, and a hot one several.
+    """
     good, bad = conform_calendar(read_source(spark, source_dir, "calendar_days"))
     materialise(bad, f"{out_dir}/quarantine")
     parts = good.withColumns({"year": F.year("date"), "month": F.month("date")})
-    out = materialise(parts, f"{out_dir}/table", ["year", "month"])
+    out = materialise(parts.hint("rebalance", "year", "month"), f"{out_dir}/table", ["year", "month"])
     return out.select("listing_id", "date", "available", "booked")
 
 

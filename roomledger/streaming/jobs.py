@@ -10,6 +10,7 @@ from roomledger.operators.scd import overwrite
 from roomledger.plans.dims import HOST_ATTRS
 from roomledger.plans.maintenance import latest_host_updates
 from roomledger.sources.buckets import BucketedTable
+from roomledger.sources.loaded_ids import absent_rows, mark_ids
 from roomledger.sources.store import materialise, table_exists
 from roomledger.sources.tables import listing_rows
 from roomledger.streaming.common import ids_absent, stream_source, upsert_by_key
@@ -98,13 +99,13 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Append typed, de-duplicated reviews; quarantine rows with bad dates.
 
-    De-duplication across batches uses the review table itself (an anti-join
-    on id), not streaming state, so late rows are accepted whatever their
+    De-duplication across batches uses the review table itself (bitmaps of
+    its ids, and a look-up where they leave a doubt), not streaming state, so late rows are accepted whatever their
     delay and the state never grows outside the table.  Each batch's append
     is one all-or-nothing write; a replayed batch finds its ids present.
     """
     table = f"{out_dir}/reviews"
-    quarantine = f"{out_dir}/quarantine"
+    quarantine, marks = f"{out_dir}/quarantine", f"{out_dir}/review_ids"
 
     def existing(path: str):
         return spark.read.parquet(path) if table_exists(spark, path) else None
@@ -115,9 +116,12 @@ def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                 .select("id", "listing_id", F.col("_date").alias("date"), "reviewer_id", "reviewer_name",
                         "comments"))
         bad = typed.filter(F.col("_date").isNull()).drop("_date").dropDuplicates(["id"])
-        good = ids_absent(good, existing(table), "id")
+        loaded = existing(table)
+        good = absent_rows(spark, good, "id", loaded if loaded is None else loaded.select("id"), marks).persist()
         bad = ids_absent(bad, existing(quarantine), "id")
+        mark_ids(good, "id", marks)
         good.write.mode("append").parquet(table)
+        good.unpersist()
         bad.write.mode("append").parquet(quarantine)
 
     stream = stream_source(spark, source_dir, "guest_reviews", max_files_per_trigger)

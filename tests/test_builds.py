@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from roomledger import reports
 from roomledger.functions import price_full_amount
+from roomledger.plans import inspection
 from roomledger.plans.dims import listing_rows
 from roomledger.plans.warehouse import Warehouse
+from roomledger.sources.store import table_exists
 from tests.conftest import sample
 
 SRC = "sf0.01"
@@ -59,8 +61,11 @@ def test_null_safe_joins_match_once(spark):
 
 def test_rekey_points_at_same_listing(spark):
     src = sample(SRC)
-    out = reports.rekey_review_fact(spark, src)
-    dim = Warehouse.shared(spark, src).table("listing_dim_rebuilt")
+    wh = Warehouse(spark, src)
+    old = wh.table("listing_dim").inputFiles()
+    out = inspection.rekey_review_fact(wh)
+    dim = wh.table("listing_dim")
+    assert not set(old) & set(dim.inputFiles()) and not table_exists(spark, old[0])
     joined = out.join(dim.select(F.col("listing_dim_id").alias("new_listing_dim_id"),
                                  F.col("listing_id").alias("l2"), F.col("name").alias("n2"),
                                  F.col("price").alias("p2")), "new_listing_dim_id")
