@@ -9,15 +9,15 @@ table change.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import SparkSession
 
-
 import roomledger.plans.dims as dims
 import roomledger.plans.facts as facts
 from roomledger.operators import quality
 from roomledger.plans import analytics, basics, inspection, maintenance, markets, models, questions, rekeying, worksheets
+from roomledger.plans.gaps import unbookable_gaps
+from roomledger.plans.reconciliation import load_reconciliation
+from roomledger.plans.review_words import neighbourhood_review_words
 from roomledger.plans.warehouse import Warehouse
 from roomledger.session import warehouse_root
 from roomledger.sources import ingest
@@ -487,4 +487,5 @@ def surrogate_key(spark, source_dir):
 
 
 __all__ = [name for name, value in list(globals().items())
-           if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
+           if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__] + [
+               f.__name__ for f in (unbookable_gaps, load_reconciliation, neighbourhood_review_words)]

@@ -63,6 +63,9 @@ CHECKED = {
     "booked_stretches": reports.booked_stretches,
     "amenity_price_factor": reports.amenity_price_factor,
     "listing_price_benchmark": reports.listing_price_benchmark,
+    "unbookable_gaps": reports.unbookable_gaps,
+    "load_reconciliation": reports.load_reconciliation,
+    "neighbourhood_review_words": reports.neighbourhood_review_words,
     "ws_superhost_attr": reports.shared_superhost_price,
     "reviews_by_month": reports.reviews_by_month,
     "change_detect": reports.change_detect,

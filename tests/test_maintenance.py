@@ -127,3 +127,18 @@ def test_fact_check_covers_every_fact(spark):
     late = out.filter(F.col("effective_date") > F.lit(wh.as_of))
     assert late.count() > 0
     assert late.filter((F.col("date") < F.col("effective_date")) | (F.col("current_flag") != "Current")).count() == 0
+
+
+def _scans(df):
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in line]
+
+
+def test_late_load_reads_only_the_feed_s_folders(spark):
+    wh = Warehouse.shared(spark, sample("sf0.01"))
+    feed = maintenance.listing_feed(wh).limit(1)
+    scan, = [s for s in _scans(maintenance.held_back_bookings(wh, feed)) if "booking_fact" in s]
+    assert "listing_bucket" in scan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_daily_bookings_read_the_fact_once(spark):
+    assert len(_scans(reports.daily_bookings_a(spark, sample("sf0.01")))) == 1
