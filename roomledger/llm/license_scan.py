@@ -33,12 +33,40 @@ SENTENCES = {
     "gpl-any-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                      "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                      "option) any later version",
-    "cc-by-notice": "Licensed under CC BY 4.0",
-    "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
-    "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
+    "agpl3-later": "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                   "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3-notice": "Licensed under the GNU Affero General Public License, version 3",
+    "lgpl3-later": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                   "the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl3-notice": "Licensed under the GNU Lesser General Public License, version 3",
+    "lgpl2-later": "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                   "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "lgpl2-notice": "Licensed under the GNU Lesser General Public License, version 2.1",
+    "gpl2-later": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+                  "Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl2-notice": "Licensed under the GNU General Public License, version 2",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-notice": "Licensed under the ISC License",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                 "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "cc0-notice": "Released under CC0 1.0 Universal",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to this work",
+    "unlicense-notice": "Released under the Unlicense",
+    "public-domain": "This is free and unencumbered software released into the public domain",
     "reserved": "All rights reserved",
 }
 
+#: Terms of the Creative Commons licences as their short names have them, and whether they ask for attribution at most.
+CC_TERMS = {"BY-NC-SA": False, "BY-NC-ND": False, "BY-SA": False, "BY-NC": False, "BY-ND": False, "BY": True}
+CC_VERSIONS = ("4.0", "3.0")
+
+
+def _cc_identifier(terms: str, version: str) -> str:
+    return f"cc-{terms.lower()}-notice" if version == "4.0" else f"cc-{terms.lower()}-{version[0]}-notice"
+
+
+SENTENCES |= {_cc_identifier(terms, version): f"Licensed under CC {terms} {version}" for terms in CC_TERMS for version in CC_VERSIONS}
+
 #: Licence, whether it allows reuse for training with attribution at most, and its sentences in order.
 RULES = (
     ("Apache-2.0", True, ("apache-notice", "apache-compliance", "apache-copy")),
@@ -51,30 +79,58 @@ RULES = (
     ("BSD", True, ("bsd-notice",)),
     ("GPL-3.0-only", False, ("gpl3-notice",)),
     ("GPL-3.0-or-later", False, ("gpl-any-later",)),
-    ("CC-BY-4.0", True, ("cc-by-notice",)),
-    ("CC-BY-SA-4.0", False, ("cc-by-sa-notice",)),
-    ("CC-BY-NC-4.0", False, ("cc-by-nc-notice",)),
+    ("GPL-2.0-only", False, ("gpl2-notice",)),
+    ("GPL-2.0-or-later", False, ("gpl2-later",)),
+    ("LGPL-2.1-only", False, ("lgpl2-notice",)),
+    ("LGPL-2.1-or-later", False, ("lgpl2-later",)),
+    ("LGPL-3.0-only", False, ("lgpl3-notice",)),
+    ("LGPL-3.0-or-later", False, ("lgpl3-later",)),
+    ("AGPL-3.0-only", False, ("agpl3-notice",)),
+    ("AGPL-3.0-or-later", False, ("agpl3-later",)),
+    ("MPL-2.0", False, ("mpl2-notice",)),
+    ("ISC", True, ("isc-grant",)),
+    ("ISC", True, ("isc-notice",)),
+    ("CC0-1.0", True, ("cc0-waiver",)),
+    ("CC0-1.0", True, ("cc0-notice",)),
+    ("Unlicense", True, ("public-domain",)),
+    ("Unlicense", True, ("unlicense-notice",)),
+    *((f"CC-{terms}-{version}", free, (_cc_identifier(terms, version),)) for version in CC_VERSIONS for terms, free in reversed(CC_TERMS.items())),
     ("all rights reserved", False, ("reserved",)),
 )
 
 
-_GPL3 = (r"(?:gnu )?(?:general public license|gpl)(?: gpl)?(?: as published by the free software foundation)?(?: either)?"
-         r" ?(?:version |v ?)?3(?: 0)?(?: of the license)?")
-_CC4 = r"(?: version)? v?4 0"
+_LATER = r" or(?: at your option)?(?: any)? (?:later|newer)(?: version)?"
+
+
+def _gnu(kind: str, short: str, version: str) -> str:
+    return (rf"(?:gnu )?(?:{kind}general public license|{short})(?: {short})?(?: as published by the free software foundation)?(?: either)?"
+            rf" ?(?:version |v ?)?{version}(?: of the license)?")
+
+
+_GNU = {"agpl3": _gnu("affero ", "agpl", "3(?: 0)?"), "lgpl3": _gnu("lesser ", "lgpl", "3(?: 0)?"),
+        "lgpl2": _gnu("(?:lesser|library) ", "lgpl", "2(?: [01])?"), "gpl2": _gnu("", "gpl", "2(?: 0)?"), "gpl3": _gnu("", "gpl", "3(?: 0)?")}
+
+
+def _cc(terms: str, version: str) -> str:
+    words = {"BY": "(?:by|attribution)", "SA": "(?:sa|share ?alike)", "NC": "(?:nc|non ?commercial)", "ND": "(?:nd|no ?deriv(?:ative)?s)"}
+    return rf"(?:cc|creative commons) {' '.join(words[t] for t in terms.split('-'))}(?: version)? v?{version.replace('.', ' ')}"
+
 
 #: How notices call a licence after one of the ``_OPENINGS``, as patterns of normalised words.  Longer names come first.
 NAMES = {
     "apache-notice": r"apache(?: software)?(?: public)?(?: license)?(?: version)? v?2(?: 0)?(?: license)?",
     "mit-notice": r"(?:mit(?: expat| x11| open source| software)?|expat) license|(?<=licensed under |identifier | or )mit(?! style| like)",
     "bsd-notice": r"(?:(?:new|modified|revised|simplified|[234] clause) )?bsd(?: style)?(?: [234] clause)? license|bsd [234] clause",
-    "gpl-any-later": _GPL3 + r" or(?: at your option)?(?: any)? (?:later|newer)(?: version)?",
-    "gpl3-notice": _GPL3 + r"(?: only)?",
-    "cc-by-notice": r"(?:cc|creative commons) (?:by|attribution)" + _CC4,
-    "cc-by-sa-notice": r"(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)" + _CC4,
-    "cc-by-nc-notice": r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)" + _CC4,
+    **{("gpl-any-later" if name == "gpl3" else f"{name}-later"): pattern + _LATER for name, pattern in _GNU.items()},
+    **{f"{name}-notice": pattern + "(?: only)?" for name, pattern in _GNU.items()},
+    "mpl2-notice": r"(?:mozilla public license(?: mpl)?|mpl)(?: version)?(?: v)? ?2 0",
+    "isc-notice": r"isc license|(?<=licensed under |identifier | or )isc",
+    "cc0-notice": r"(?:creative commons )?(?:cc0|cc zero)(?: 1 0)?(?: universal)?",
+    "unlicense-notice": r"unlicense",
+    **{_cc_identifier(terms, version): _cc(terms, version) for terms in CC_TERMS for version in CC_VERSIONS},
 }
 _OPENINGS = (r"(?:(?:licensed|released|distributed|available|published|provided|(?:redistribute|modify) (?:it|them)) under"
-             r"|(?:governed|covered) by)(?: either of)?(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?"
+             r"|(?:governed|covered) by|subject to)(?: either of)?(?: the| an?)?(?: terms(?: and conditions)? of)?(?: the| an?)?"
              r"|spdx license identifier")
 
 #: Sentences with more than their standard wording, as patterns of normalised words.
@@ -85,6 +141,8 @@ WORDINGS = {
                  r"associated documentation",
     "mit-condition": r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in "
                      r"all copies or substantial portions of the software",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+    "cc0-waiver": r"waived all copyright and related or neighbou?ring rights",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification (?:are|is) permitted"
                  r"(?: subject to the limitations in the disclaimer below)? provided that the following conditions are met",
 }
@@ -106,7 +164,9 @@ def normalised(text: Column) -> Column:
     Comment marks made of letters (``dnl``, ``rem`` and ``c`` at the start of a line) go as other marks do, and the plus
     of a version such as ``GPLv3+`` is put in words.
     """
-    later = F.replace(F.replace(F.lower(text), F.lit("3+"), F.lit("3 or later")), F.lit("3.0+"), F.lit("3.0 or later"))
+    later = F.lower(text)
+    for version in ("3", "3.0", "2", "2.0", "2.1"):
+        later = F.replace(later, F.lit(f"{version}+"), F.lit(f"{version} or later"))
     gap, mark = r"[^\p{L}\p{N}]+", "(?:dnl|rem|c)"
     return F.concat(F.lit(" "), F.regexp_replace(later, rf"{gap}(?:{mark}(?<=\n[ \t@]{{0,8}}{mark}){gap}){{0,3}}", " "), F.lit(" "))
 

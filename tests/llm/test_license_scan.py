@@ -64,7 +64,31 @@ dnl (at your option) any later version.
     ("// SPDX-License-Identifier: Apache-2.0 OR MIT", ["apache-notice", "mit-notice"], ["Apache-2.0", "MIT"]),
     ("This project is licensed under the MIT Licence - see the\nfile LICENSE", ["mit-notice"], ["MIT"]),
     ("It is not licensed under the MIT License, but was provided by the MIT museum.", [], []),
-    ("It is licensed under the GNU Lesser General Public License, version 3, or CC BY-NC-SA 4.0.", [], []),
+    ("It is licensed under the GNU Lesser General Public License, version 3, or CC BY-NC-SA 4.0.",
+     ["lgpl3-notice", "cc-by-nc-sa-notice"], ["LGPL-3.0-only", "CC-BY-NC-SA-4.0"]),
+    (""" * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""", ["gpl2-later"], ["GPL-2.0-or-later"]),
+    ("""# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""", ["lgpl2-later"], ["LGPL-2.1-or-later"]),
+    ("""// You can redistribute it and/or modify it under the terms of the
+// GNU Affero General Public License as published by the Free Software Foundation,
+// either version 3 of the License, or (at your option) any later version.""", ["agpl3-later"], ["AGPL-3.0-or-later"]),
+    ("""/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""", ["mpl2-notice"], ["MPL-2.0"]),
+    ("""Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""", ["isc-grant"], ["ISC"]),
+    ("To the extent possible under law, Some Author has waived all copyright and\nrelated or neighboring rights to this work.", ["cc0-waiver"], ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["public-domain"], ["Unlicense"]),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", ["cc-by-3-notice"], ["CC-BY-3.0"]),
+    ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["cc-by-nc-sa-notice"], ["CC-BY-NC-SA-4.0"]),
+    ("Licensed under CC BY-ND 4.0", ["cc-by-nd-notice"], ["CC-BY-ND-4.0"]),
+    ("SPDX-License-Identifier: GPL-2.0+ OR LGPL-2.1-only", ["gpl2-later", "lgpl2-notice"], ["GPL-2.0-or-later", "LGPL-2.1-only"]),
 ]
 
 
