@@ -9,8 +9,8 @@ Only what changes a component is compared.  Documents with equal shingle sets ar
 come, in turn, each node with the smallest node it met in a bucket, each node with the smallest node of every
 bucket, and at last the members of a bucket that are still in different components.  Large groups of near copies
 are joined by the first two steps, whose pairs grow with the number of documents, not with the square of a group.
-What remains for the last step is compared by long sketches inside the join, so only pairs near the threshold or
-above leave it.
+What remains for the last step, such as pages of one template, is compared by long sketches in blocks, and only pairs
+near the threshold or above leave them.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ _CHUNK = 256
 # ones, a chance of one in ten million at most.
 SHORT_SKETCH, SHORT_DIFFERENCE = 4, 69
 LONG_SKETCH, LONG_DIFFERENCE = 64, 630
+BLOCK_MEMBERS = 1024
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
@@ -140,6 +141,47 @@ def _plausible(a: Column, b: Column) -> Column:
             & (_differing(a["sketch"], b["sketch"]) <= SHORT_DIFFERENCE))
 
 
+def _compare(members: pa.Table) -> pa.Table:
+    """Pairs of one or more buckets' blocks whose sizes and long sketches do not rule them out."""
+    members = members.sort_by([("bucket", "ascending"), ("first", "ascending"), ("second", "ascending"), ("block", "ascending")])
+    bucket, first, second, block, node, label, size = (members[n].to_numpy() for n in ("bucket", "first", "second", "block", "node", "label", "n_shingles"))
+    sketches = members["long_sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), LONG_SKETCH)
+    bands = members["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), BANDS)
+    starts = np.flatnonzero((np.diff(bucket, prepend=bucket[:1] ^ 1) != 0) | (np.diff(first, prepend=-1) != 0) | (np.diff(second, prepend=-1) != 0))
+    found = [np.empty((0, 2), np.int64)]
+    for at, end in zip(starts, [*starts[1:], len(node)], strict=True):
+        cut = at + int(np.searchsorted(block[at:end], second[at])) if first[at] != second[at] else at
+        left = np.arange(at, end if cut == at else cut)
+        for right in np.array_split(np.arange(cut, end), max(1, (end - cut) // 256)):
+            a, b = np.nonzero((label[left, None] < label[right]) if cut == at else (label[left, None] != label[right]))
+            a, b = left[a], right[b]
+            fits = 100 * np.minimum(size[a], size[b]) >= MIN_PERCENT * np.maximum(size[a], size[b])
+            a, b, differing = a[fits], b[fits], np.zeros(int(fits.sum()), np.int64)
+            for part in range(0, LONG_SKETCH, 8):  # a pair is dropped as soon as it differs too much
+                differing += np.bitwise_count(sketches[a, part:part + 8] ^ sketches[b, part:part + 8]).sum(axis=1, dtype=np.int64)
+                near = differing <= LONG_DIFFERENCE
+                a, b, differing = a[near], b[near], differing[near]
+            shared = np.where(bands[a] == bands[b], bands[a], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+            once = shared == bucket[at]  # of the buckets that both are in, the smallest tells of the pair
+            found.append(np.stack([node[a[once]], node[b[once]]], axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _alike(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of a bucket's members with different labels that may be links.
+
+    A large bucket is cut into blocks, of which each meets each in a group of its own; small buckets share groups.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}))
+    groups = max(1, members.count() // BLOCK_MEMBERS)
+    group = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(groups))).otherwise(F.xxhash64("bucket", "first", "second"))
+    return (dealt.withColumn("group", group).drop("blocks", "other").groupBy("group").applyInArrow(_compare, "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``documents(doc_id, text, ...)``.
 
@@ -191,14 +233,9 @@ def near_duplicates(documents: DataFrame, scratch: Scratch | None = None) -> Dat
     apart = scratch.write(placed.join(mixed_buckets, "bucket"), "apart")
     ids = scratch.write(apart.select(F.col("node").alias("doc_id")).distinct(), "apart-ids")
     sketches = narrow_to(documents, ids, "doc_id").mapInArrow(_long_sketches, "node long, long_sketch array<long>")
-    bands = nodes.select(F.col("doc_id").alias("node"), "bands")
-    apart = scratch.write(apart.join(about, "node").join(bands.hint("merge"), "node").join(sketches.hint("merge"), "node"), "apart-sketches")
-    a, b = apart.alias("a"), apart.alias("b").hint("merge")
-    add_links(a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.label") < F.col("b.label"))
-                     & _plausible(F.col("a.about"), F.col("b.about"))
-                     & (_differing(F.col("a.long_sketch"), F.col("b.long_sketch")) <= LONG_DIFFERENCE)
-                     & (F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.bucket")))  # once per pair
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+    bands = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bands")
+    apart = apart.select("bucket", "node", "label").join(bands.hint("merge"), "node").join(sketches.hint("merge"), "node")
+    add_links(_alike(scratch.write(apart, "apart-sketches")))
 
     scratch.keep(source, signed, same_set, components)
     result = labelled(signed.select("doc_id", "n_shingles", "set_key").join(same_set, "set_key", "left"), "node", "label")

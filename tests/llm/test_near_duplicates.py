@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from roomledger.llm.near_duplicates import near_duplicates, without_near_duplicates
+from roomledger.llm import near_duplicates as near_duplicates_module
+from roomledger.llm.near_duplicates import near_duplicates, shingle_set, without_near_duplicates
 from tests.llm.made_up import documents, sentence
 
 
@@ -83,3 +84,21 @@ def test_rows_without_id_are_kept_and_an_empty_table_stays_empty(spark):
     assert [r.doc_id for r in without_near_duplicates(table).collect()] == [5]
     assert without_near_duplicates(table.where("doc_id is null")).count() == 1
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_pages_of_one_template_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_MEMBERS", 16)
+    rng, template = random.Random(4), [f"word{i}" for i in range(120)]
+    pages = []
+    for i in range(150):  # two pages share about 0.7 of their shingles, some pairs just enough to be linked
+        own, at = rng.randrange(8, 16), rng.randrange(0, 100)
+        pages.append((i, " ".join(template[:at] + [f"page{i}_{k}" for k in range(own)] + template[at + own:])))
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(pages, "doc_id long, text string")).collect()}
+    sets = [set(shingle_set(text.encode()).tolist()) for _, text in pages]
+    component = list(range(len(pages)))
+    for a in range(len(pages)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert len(set(component)) > 1 and found == dict(enumerate(component))
