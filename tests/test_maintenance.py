@@ -28,8 +28,10 @@ def test_history_one_job_equals_batches(spark):
     assert _fixed(one) == _fixed(batches)
     keys = [r.listing_dim_id for r in one.collect()]
     assert len(keys) == len(set(keys))
-    per = one.groupBy("listing_id").agg(F.count_if(F.col("current_flag") == "Current").alias("c"))
-    assert per.filter("c > 1").count() <= one.select("listing_id").distinct().count()
+    # An expired version always has one that replaces it, so a listing keeps as many current versions as it began with.
+    first = Warehouse.shared(spark, src).table("listing_dim").groupBy("listing_id").agg(F.count("*").alias("n"))
+    current = one.where("current_flag = 'Current'").groupBy("listing_id").agg(F.count("*").alias("c"))
+    assert first.join(current, "listing_id", "left").where("not n <=> c").count() == 0
 
 
 def _brute_overlaps(history: pd.DataFrame) -> dict:
