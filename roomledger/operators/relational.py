@@ -24,15 +24,6 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """AND of null-safe equalities ``left.a <=> right.b``.
-
-    Spark still plans this as a hash or sort-merge equi-join (on
-    ``coalesce(k, default), isnull(k)``), so it partitions like a plain key.
-    """
-    return reduce(lambda x, y: x & y, [left[a].eqNullSafe(right[b]) for a, b in pairs])
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                    right_keys: list[str] | None = None) -> DataFrame:
     """Join on several columns where null matches null; right-hand key columns are dropped."""

@@ -144,8 +144,3 @@ def property_stage(wh: Warehouse) -> DataFrame:
     """Every (listing, availability state, rules) of the calendar with its profile key."""
     return join_null_safe(profile_pairs(wh), wh.table("property_available").select("available_id", *PROFILE_ATTRS),
                           PROFILE_ATTRS)
-
-
-def review_dates(reviews: DataFrame) -> DataFrame:
-    """Reviews with ``review_date`` parsed strictly as yyyy-MM-dd (null otherwise)."""
-    return reviews.withColumn("review_date", parse_ymd("date"))

@@ -50,7 +50,7 @@ def time_dim_small(wh: Warehouse) -> DataFrame:
     return F.broadcast(wh.table("time_dim"))
 
 
-def listing_attributes(wh: Warehouse) -> DataFrame:
+def listing_attributes(wh: Warehouse, profile_dim: DataFrame) -> DataFrame:
     """Per listing and availability state: every combination of booking rules,
     host, location and listing version, with all dimension keys resolved."""
     rows = listing_rows(wh)
@@ -64,13 +64,13 @@ def listing_attributes(wh: Warehouse) -> DataFrame:
         F.col("listing_id").alias("id"), "listing_dim_id", F.col("price").alias("sale_total"))
     attrs = profiles.join(hosts, "id").join(locations, "id").join(versions, "id")
     # The profile dimension holds each state the calendar gives these rules, so no state is named here.
-    keyed = join_null_safe(attrs, wh.table("property_available"), [c for c in PROFILE_ATTRS if c != "available"])
+    keyed = join_null_safe(attrs, profile_dim, [c for c in PROFILE_ATTRS if c != "available"])
     return keyed.withColumnRenamed("id", "listing_id")
 
 
 @table_builder("listing_attributes")
 def build_listing_attributes(wh: Warehouse) -> DataFrame:
-    return listing_attributes(wh)
+    return listing_attributes(wh, wh.table("property_available"))
 
 
 LISTING_BUCKETS = 8
@@ -83,18 +83,23 @@ def listing_bucket() -> Column:
 
 @table_builder("booking_fact", partition_by=["year", "listing_bucket"])
 def build_booking_fact(wh: Warehouse) -> DataFrame:
-    days = calendar_triples(wh)
     # The listing side is written first, so the planner knows its real size:
     # small, it is broadcast and the calendar keeps its own partitioning;
     # large, the join sort-merges on (listing_id, available).
-    fact = days.join(wh.table("listing_attributes"), ["listing_id", "available"])
+    fact = in_booking_folders(booking_rows(wh, calendar_triples(wh), wh.table("listing_attributes")))
+    return fact.select(F.monotonically_increasing_id().alias("booking_id"), *fact.columns)
+
+
+def with_month(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """``days`` with the columns of the day dimension; its ``year`` is that of the date where the dimension lacks the day."""
     tdim = time_dim_small(wh).select("date", "time_id", "year", F.col("month").alias("month_name"), "day")
-    fact = fact.join(tdim, "date", "left")
-    # Each folder is written by as many tasks as its size asks for, however many read the calendar.  Sorted by day
-    # inside each, so Parquet row-group statistics prune date windows on top of the folders.
-    fact = fact.withColumns({"year": F.coalesce("year", F.year("date")), "listing_bucket": listing_bucket()})
-    return fact.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "date").select(
-        F.monotonically_increasing_id().alias("booking_id"),
+    return days.join(tdim, "date", "left").withColumn("year", F.coalesce("year", F.year("date")))
+
+
+def booking_rows(wh: Warehouse, days: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Booking facts, without their ids, of distinct (listing_id, date, available)."""
+    fact = with_month(wh, days.join(attributes, ["listing_id", "available"]))
+    return fact.withColumn("listing_bucket", listing_bucket()).select(
         "listing_id", "date",
         F.coalesce("time_id", F.date_format("date", "yyyyMMdd").cast("int")).alias("time_id"),
         "year", "listing_bucket", "month_name", F.dayofmonth("date").alias("day"),
@@ -103,6 +108,12 @@ def build_booking_fact(wh: Warehouse) -> DataFrame:
         "listing_dim_id", "host_key", "location_id", "available_id")
 
 
+def in_booking_folders(fact: DataFrame) -> DataFrame:
+    """Booking facts as they are written: each folder by as many tasks as its size asks for, however many read the
+    calendar.  Sorted by day inside each, so Parquet row-group statistics prune date windows on top of the folders."""
+    return fact.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "date")
+
+
 BOOKING_FACT_COLUMNS = [
     "booking_id", "listing_id", "date", "available", "minimum_nights", "maximum_nights", "instant_bookable",
     *HOST_ATTRS, "country", "city", "neighborhood", "sale_total"]
@@ -177,9 +188,13 @@ def booked_facts(wh: Warehouse) -> DataFrame:
 
 @table_builder("booking_rev_fact")
 def build_booking_rev_fact(wh: Warehouse) -> DataFrame:
+    return monthly_revenue(wh, booked_facts(wh))
+
+
+def monthly_revenue(wh: Warehouse, booked: DataFrame) -> DataFrame:
     """Booked revenue per listing, version price, month and booking rules."""
     # The version price equals the fact's sale_total at the first load.
-    monthly = (booked_facts(wh)
+    monthly = (booked
                .groupBy("listing_id", F.col("sale_total").alias("price"), F.col("month_name").alias("month"),
                         "year", "minimum_nights", "maximum_nights", "instant_bookable")
                .agg(F.sum("sale_total").alias("total_revenue")))

@@ -242,24 +242,30 @@ def stored_calendar(wh: Warehouse) -> DataFrame:
             .where("date is not null").distinct())
 
 
-def refresh_calendar(stored: DataFrame, scrape: DataFrame) -> DataFrame:
-    """``stored`` with the listing-days of a newer ``scrape`` replaced, and whether each became booked or cancelled.
+def flags_before_and_after(stored: DataFrame, scrape: DataFrame) -> DataFrame:
+    """Each listing-day's flags in ``stored``, and those it has once a newer ``scrape`` replaces the days it covers.
 
     Both hold distinct (listing_id, date, available).  Flags meet in one group per listing and date, which holds a few
-    values; ``change`` describes the whole day: ``booked``, ``cancelled`` or ``same``.
+    values.
     """
     both = stored.withColumn("newer", F.lit(False)).unionByName(scrape.withColumn("newer", F.lit(True)))
     flag = F.struct("available")  # wrapped, so that a missing flag is collected too
     days = both.groupBy("listing_id", "date").agg(
         F.collect_set(F.when(~F.col("newer"), flag)).alias("before"), F.collect_set(F.when(F.col("newer"), flag)).alias("after"))
-    days = days.withColumn("after", F.when(F.size("after") > 0, F.col("after")).otherwise(F.col("before")))
+    return days.withColumn("after", F.when(F.size("after") > 0, F.col("after")).otherwise(F.col("before")))
 
+
+def refresh_calendar(stored: DataFrame, scrape: DataFrame) -> DataFrame:
+    """``stored`` with the listing-days of a newer ``scrape`` replaced, and whether each became booked or cancelled.
+
+    ``change`` describes the whole day: ``booked``, ``cancelled`` or ``same``.
+    """
     def booked(flags: str):
         return F.exists(flags, lambda f: f["available"].eqNullSafe(F.lit("f")))
 
     change = (F.when(booked("after") & ~booked("before"), "booked").when(booked("before") & ~booked("after"), "cancelled")
               .otherwise("same"))
-    return days.select("listing_id", "date", F.inline("after"), change.alias("change"))
+    return flags_before_and_after(stored, scrape).select("listing_id", "date", F.inline("after"), change.alias("change"))
 
 
 def booking_fact_history(wh: Warehouse) -> DataFrame:

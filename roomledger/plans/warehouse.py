@@ -18,6 +18,7 @@ earlier one stopped.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import itertools
 import uuid
@@ -61,6 +62,7 @@ class Warehouse:
         self._serial = itertools.count(1)
         self._run = uuid.uuid4().hex[:8]
         self._made: set[str] = set()  # folders written by this object; no others are ever removed
+        self._staged: list[str] = []
         self.steps: set[str] = set()
 
     @classmethod
@@ -115,7 +117,16 @@ class Warehouse:
         return f"{self.root}/{name}/v{next(self._serial):04d}-{self._run}"
 
     def stage_path(self, name: str) -> str:
-        return f"{self.root}/_stage/{name}-{next(self._serial):04d}-{self._run}"
+        self._staged.append(f"{self.root}/_stage/{name}-{next(self._serial):04d}-{self._run}")
+        return self._staged[-1]
+
+    @contextlib.contextmanager
+    def staging(self):
+        """Remove at the end what was staged inside; by then it must be in written tables."""
+        earlier = len(self._staged)
+        yield
+        while len(self._staged) > earlier:
+            remove_folder(self.spark, self._staged.pop())
 
     def has(self, name: str) -> bool:
         return name in self._paths
@@ -123,7 +134,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The written table ``name``, building and writing it on first use."""
         if name not in self._paths:
-            self._paths[name] = self.write_aside(name, _BUILDERS[name][0](self))
+            with self.staging():
+                self._paths[name] = self.write_aside(name, _BUILDERS[name][0](self))
         base, *parts = self.folders(name)
         out = self.spark.read.parquet(base)
         for part in parts:
@@ -177,11 +189,11 @@ class Warehouse:
     def read_aside(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def replace(self, versions: dict[str, str]) -> None:
+    def replace(self, versions: dict[str, str]) -> list[str]:
         """Let folders written aside take the place of several tables at once, then remove the old ones.
 
         Only folders that this object wrote are removed: a parent's tables, or those of an earlier session that
-        others may have open, stay on disk unlisted.
+        others may have open, stay on disk unlisted.  Returns the folders that stay.
         """
         old = [path for name in versions if self.has(name) for path in self.folders(name)]
         self._paths |= versions
@@ -191,6 +203,8 @@ class Warehouse:
         for path in self._made.intersection(old):
             remove_folder(self.spark, path)
             self._made.remove(path)
+            old.remove(path)
+        return old
 
     def tables(self) -> dict[str, list[str]]:
         """Every written table with its folders."""

@@ -15,6 +15,7 @@ import roomledger.plans.dims as dims
 import roomledger.plans.facts as facts
 from roomledger.operators import quality
 from roomledger.plans import analytics, basics, inspection, maintenance, markets, models, questions, rekeying, worksheets
+from roomledger.plans.alternatives import listings_also_visited
 from roomledger.plans.gaps import unbookable_gaps
 from roomledger.plans.reconciliation import load_reconciliation
 from roomledger.plans.review_words import neighbourhood_review_words

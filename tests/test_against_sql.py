@@ -64,6 +64,7 @@ CHECKED = {
     "amenity_price_factor": reports.amenity_price_factor,
     "listing_price_benchmark": reports.listing_price_benchmark,
     "unbookable_gaps": reports.unbookable_gaps,
+    "listings_also_visited": reports.listings_also_visited,
     "load_reconciliation": reports.load_reconciliation,
     "neighbourhood_review_words": reports.neighbourhood_review_words,
     "ws_superhost_attr": reports.shared_superhost_price,
