@@ -99,10 +99,11 @@ def rate_documents(documents: DataFrame) -> DataFrame:
     return _rated(counted).select("doc_id", "stats", "votes", "good", base_failed(F.col("stats")).alias("base_failed"), "kept")
 
 
-def good_documents(documents: DataFrame) -> DataFrame:
+def good_documents(documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The rows and columns of ``documents`` that the rules keep.
 
-    The counts are taken twice, once for all votes and once while filtering, so no text is shuffled or stored.
+    Each text is counted once: the documents are written with their counts, of which the vote reads only the counts.
     """
-    counted = documents.select(F.struct("*").alias("document"), text_counts(F.col("text")).alias("stats"))
+    scratch = scratch or Scratch(documents.sparkSession, "quality-rules")
+    counted = scratch.write(documents.select(F.struct("*").alias("document"), text_counts(F.col("text")).alias("stats")), "counted")
     return _rated(counted).where("kept").select("document.*")
