@@ -21,21 +21,27 @@ from roomledger.llm.scratch import Scratch
 _open: list[Scratch] = []
 
 
-def _tables(spark: SparkSession, stage: str) -> Scratch:
-    """A place for a stage's tables; those of the stage before have served their purpose and go."""
+def _clear() -> None:
+    """Delete the tables of the stage before, whose output is written."""
     while _open:
         _open.pop().keep()
+
+
+def _tables(spark: SparkSession, stage: str) -> Scratch:
+    """A place for a stage's tables; those of the stage before go."""
+    _clear()
     _open.append(Scratch(spark, stage))
     return _open[-1]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the voting rules find good."""
-    return good_documents(docs)
+    return good_documents(docs, _tables(spark, "quality-rules"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier finds good; it learns from all labelled documents of the source."""
+    _clear()
     return well_written(docs, read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
 
 
@@ -70,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
         scratch.keep(docs)
-    _tables(spark, "done")
+    _clear()
     return docs
