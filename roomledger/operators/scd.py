@@ -93,10 +93,10 @@ def versioned_delta_union(target: DataFrame, feed: DataFrame, key: str, tracked:
     return keyed.unionByName(unkeyed)
 
 
-def next_keys(new_rows: DataFrame, target: DataFrame, key_col: str, stage_path: str) -> DataFrame:
-    """Give new rows keys above every existing key, dense among themselves."""
+def next_keys(new_rows: DataFrame, target: DataFrame, key_col: str, stage_path: str, order: list[Column] | None = None) -> DataFrame:
+    """Give new rows keys above every existing key, dense among themselves, rising in ``order`` when given."""
     top = target.agg(F.max(key_col).alias("m")).first()["m"] or 0
-    keyed = with_dense_key(new_rows.drop(key_col), "_k", stage_path)
+    keyed = with_dense_key(new_rows.drop(key_col), "_k", stage_path, order)
     return keyed.select((F.col("_k") + F.lit(top)).alias(key_col), *[c for c in new_rows.columns if c != key_col])
 
 
@@ -192,6 +192,29 @@ def versioned_apply(target: DataFrame, feed: DataFrame, key: str, tracked: list[
             .unionByName(next_keys(fresh, target, key_col, f"{stage_path}-keys").select(*cols)))
 
 
+def versions_by_date(target: DataFrame, feed: DataFrame, key: str, tracked: list[str], key_col: str, stage_path: str,
+                     everything: DataFrame) -> DataFrame:
+    """The versions of ``target`` after the feed, from which :func:`as_of` tells those after each of its dates.
+
+    ``everything`` is the whole dimension, so that new keys exceed all there are.  The feed must be newer than what
+    ``target`` has had applied.
+    """
+    marked = target.withColumn("_until", F.when(F.col("current_flag") == CURRENT, F.col("expire_date")))
+    folded = materialise(fold_versions(marked, checked_feed(feed, key, tracked), key, tracked, key_col), f"{stage_path}-fold")
+    fresh = next_keys(folded.where(F.col(key_col).isNull()), everything, key_col, f"{stage_path}-keys", [F.col("effective_date")])
+    return (folded.where(F.col(key_col).isNotNull()).withColumn("_new", F.lit(False))
+            .unionByName(fresh.withColumn("_new", F.lit(True))))
+
+
+def as_of(versions: DataFrame, day: Column) -> DataFrame:
+    """Rows of :func:`versions_by_date` as they were once the feed was applied up to ``day``."""
+    still = ((F.col("current_flag") == EXPIRED) & (F.col("_new") | F.col("_until").isNotNull())
+             & (F.col("expire_date") >= day))
+    return versions.where(~F.col("_new") | (F.col("effective_date") <= day)).withColumns({
+        "current_flag": F.when(still, F.lit(CURRENT)).otherwise(F.col("current_flag")),
+        "expire_date": F.when(still, F.coalesce("_until", F.lit(FAR_FUTURE))).otherwise(F.col("expire_date"))})
+
+
 def corrected_history(history: DataFrame, first: DataFrame, feed: DataFrame, corrections: DataFrame, key: str,
                       tracked: list[str], key_col: str, stage_path: str) -> tuple[DataFrame, DataFrame]:
     """``(history, feed)`` as if the feed had held ``corrections`` from the start.

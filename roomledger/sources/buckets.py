@@ -2,7 +2,8 @@
 
 Each batch writes the buckets it changes to a new folder, and then a small record that names the current folder of every
 bucket.  Readers follow the newest record, so a batch counts wholly or not at all, and a stopped run goes on after the
-last one.  The other buckets' files stay as they are.
+last one.  The other buckets' files stay as they are.  Many small batches can be written by one job; each still has
+folders and a record of its own.
 """
 
 from __future__ import annotations
@@ -34,12 +35,13 @@ class BucketedTable:
     def committed(self, number: int) -> bool:
         return bool(self.records(f"number = {number}"))
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
+        """The bucket that a row lies in."""
         return F.pmod(F.xxhash64(*self.keys), F.lit(self._buckets)).cast("int")
 
     def touched(self, rows: DataFrame) -> set[int]:
         """The buckets that the keys of ``rows`` lie in."""
-        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
+        return {r[0] for r in rows.select(self.bucket()).distinct().collect()}
 
     def current(self, before: int | None = None, only: set[int] | None = None) -> DataFrame | None:
         """The newest table, or the newest from ahead of batch ``before``; of the buckets ``only``, where given."""
@@ -55,11 +57,39 @@ class BucketedTable:
         before = self.records(f"number < {number}")
         folders = list(before[0]["folders"]) if before and only is not None else [None] * self._buckets
         path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
-        dealt = rows.withColumn("_bucket", self._bucket())
+        dealt = rows.withColumn("_bucket", self.bucket())
         dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
-        written = self.spark.read.schema(dealt.schema).parquet(path).inputFiles()
-        found = {int(m[2]): m[1] for m in (re.match(r"(.*/_bucket=(\d+))/", file) for file in written)}
+        found = self._written(path, dealt.schema).get(None, {})
         for bucket in range(self._buckets) if only is None else only:
             folders[bucket] = found.get(bucket)
-        record = self.spark.createDataFrame([(number, digest, rows.schema.json(), folders)], _RECORD)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.folder}/_commits/{number:08d}")
+        self._record([(number, digest, rows.schema.json(), folders)])
+
+    def write_batches(self, rows: DataFrame, batches: dict[int, tuple[set[int], str]]) -> None:
+        """Record several batches, given in order with the buckets and the digest of each.
+
+        ``rows`` name their batch in ``_batch`` and their bucket in ``_bucket``; they are all there is in the batch's
+        buckets after it.
+        """
+        first, schema = min(batches), rows.drop("_batch", "_bucket").schema.json()
+        before = self.records(f"number < {first}")
+        folders = list(before[0]["folders"]) if before else [None] * self._buckets
+        path = f"{self.folder}/{first:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy("_batch", "_bucket").parquet(path)
+        written, records = self._written(path, rows.schema), []
+        for number, (only, digest) in sorted(batches.items()):
+            for bucket in only:
+                folders[bucket] = written.get(number, {}).get(bucket)
+            records.append((number, digest, schema, list(folders)))
+        self._record(records)
+
+    def _written(self, path: str, schema: StructType) -> dict[int | None, dict[int, str]]:
+        """The folder of each bucket under ``path``, by batch where it holds several."""
+        found: dict[int | None, dict[int, str]] = {}
+        for file in self.spark.read.schema(schema).parquet(path).inputFiles():
+            if m := re.match(r"(.*?(?:/_batch=(\d+))?/_bucket=(\d+))/", file):
+                found.setdefault(int(m[2]) if m[2] else None, {})[int(m[3])] = m[1]
+        return found
+
+    def _record(self, records: list[tuple]) -> None:
+        record = self.spark.createDataFrame(records, _RECORD)
+        record.coalesce(1).write.mode("overwrite").json(f"{self.folder}/_commits/{records[0][0]:08d}")

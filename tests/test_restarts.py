@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from roomledger.operators.scd import versioned_apply
 from roomledger.plans import maintenance, models
 from roomledger.plans.maintenance import apply_listing_history
 from roomledger.plans.warehouse import Warehouse
@@ -107,3 +108,25 @@ def test_a_running_session_keeps_its_settings(spark):
     before = {k: v for k, v in spark.conf.getAll.items()}
     assert build_session("local[2]", shuffle_partitions=3) is spark
     assert {k: v for k, v in spark.conf.getAll.items()} == before
+
+
+def test_many_feed_dates_take_few_jobs_and_keep_each_version(spark, scratch):
+    days = [dt.date(2025, 5, 1) + dt.timedelta(n) for n in range(40)]
+    # Made-up feed: three listings take turns in changing their price, the third is new.
+    feed = spark.createDataFrame([(n % 3, "Flat", "apt", "whole", n, "2", "[]", "d", day) for n, day in enumerate(days)], FEED_SCHEMA)
+    versions = spark.createDataFrame([_listing(i, dt.date(2025, 3, 1)) for i in (0, 1, 7)], FEED_SCHEMA).withColumns(
+        {"listing_dim_id": F.col("listing_id") + 1, "expire_date": F.lit(dt.date(9999, 12, 31)), "current_flag": F.lit("Current")})
+    base = versions.select("listing_dim_id", "listing_id", *maintenance.VERSION_TRACKED, "effective_date", "expire_date", "current_flag")
+    columns = base.columns[1:]
+    spark.sparkContext.setJobGroup(scratch, "feed dates")
+    final = apply_listing_history(spark, base, feed, scratch)
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch))
+    assert jobs_run < 2 * len(days)
+    for day in (days[0], days[4], days[-1]):
+        expected = versioned_apply(base, feed.where(F.col("effective_date") <= F.lit(day)), "listing_id", maintenance.VERSION_TRACKED,
+                                   "listing_dim_id", f"{scratch}/expected-{day}")
+        stored = BucketedTable(spark, scratch, ["listing_id"]).current(before=day.toordinal() + 1)
+        named = {r.listing_id for r in stored.collect()}
+        assert _rows(stored, columns) == [r for r in _rows(expected, columns) if r[0] in named]
+        assert named == {n % 3 for n, d in enumerate(days) if d <= day} or named == {0, 1, 2}
+    assert _rows(final, columns) == _rows(expected, columns)
