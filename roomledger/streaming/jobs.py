@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions import parse_ymd
@@ -69,32 +71,51 @@ def calendar_stream_bookings(spark: SparkSession, source_dir: str, out_dir: str,
                              max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Running (listings, booked_listings) per calendar date, in update mode.
 
-    Streaming state de-duplicates (date, listing, kind) where kind is 'any'
-    for every row and also 'booked' for 'f' rows, so repeats and the
-    multi-unit listing's many rows per day count once per listing; the
-    aggregation then counts per date.  Updated dates are upserted into the
-    result table each micro-batch.
+    Streaming state holds one row per listing and month, with a bit for each day seen and each day booked.  Repeats and
+    the multi-unit listing's many rows per day so count once, and they meet inside each map task.  Each micro-batch puts
+    the listing-months that it changed into a table, and counts the days of their months anew.
     """
     stream = stream_source(spark, source_dir, "calendar_days", max_files_per_trigger)
-    kinds = stream.select("date", "listing_id", F.explode(
-        F.when(F.col("available") == "f", F.array(F.lit("any"), F.lit("booked")))
-        .otherwise(F.array(F.lit("any")))).alias("kind"))
-    counts = (kinds.dropDuplicates(["date", "listing_id", "kind"]).groupBy("date")
-              .agg(F.count_if(F.col("kind") == "any").alias("listings"),
-                   F.count_if(F.col("kind") == "booked").alias("booked_listings")))
+    bit = F.expr("shiftleft(1L, day)")
+    months = (stream.select("listing_id", "available", *_month_and_day()).groupBy("listing_id", "month")
+              .agg(F.bit_or(bit).alias("seen"), F.bit_or(F.when(F.col("available") == "f", bit).otherwise(0)).alias("booked")))
+    stored = BucketedTable(spark, f"{out_dir}/months", ["month"])
     sink = BucketedTable(spark, f"{out_dir}/result", ["date"], buckets=1)  # a row per day
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not sink.committed(batch_id):
-            sink.write(batch_id, upsert_by_key(sink.current(), batch, ["date"]))
+        if sink.committed(batch_id):
+            return
+        changed = materialise(batch, f"{out_dir}/_stage/{batch_id}-{uuid.uuid4().hex[:8]}")
+        buckets = stored.touched(changed)
+        stored.write(batch_id, upsert_by_key(stored.current(before=batch_id, only=buckets), changed, ["listing_id", "month"]), buckets)
+        counts = _listings_per_day(stored.current(before=batch_id + 1, only=buckets))
+        sink.write(batch_id, upsert_by_key(sink.current(before=batch_id), counts, ["date"]))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/_checkpoint",
+    _run(months.writeStream.outputMode("update").foreachBatch(upsert), f"{out_dir}/_checkpoint",
          available_now)
     current = sink.current()
     return current if current is not None else spark.createDataFrame(
         [], "date string, listings bigint, booked_listings bigint")
 
 
+_WHOLE = 60  # the day of a date that does not end in one; its month is the whole text
+
+
+def _month_and_day() -> list[Column]:
+    """A date's text cut in two: all but the day, and the day as a number below 64."""
+    has_day = F.col("date").rlike(r"[0-5][0-9]\z")
+    return [F.when(has_day, F.expr("left(date, length(date) - 2)")).otherwise(F.col("date")).alias("month"),
+            F.when(has_day, F.expr("right(date, 2)").cast("int")).otherwise(_WHOLE).alias("day")]
+
+
+def _listings_per_day(months: DataFrame) -> DataFrame:
+    days = F.broadcast(months.sparkSession.range(_WHOLE + 1).select(F.col("id").cast("int").alias("day")))
+    counts = (months.join(days, F.expr("(shiftright(seen, day) & 1) = 1")).groupBy("month", "day")
+              .agg(F.count("*").alias("listings"), F.count_if(F.expr("(shiftright(booked, day) & 1) = 1")).alias("booked_listings")))
+    date = F.when(F.col("day") == _WHOLE, F.col("month")).otherwise(F.concat("month", F.lpad(F.col("day").cast("string"), 2, "0")))
+    return counts.select(date.alias("date"), "listings", "booked_listings")
+
+
 def review_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Append typed, de-duplicated reviews; quarantine rows with bad dates.

@@ -48,6 +48,19 @@ def test_calendar_stream_counts(spark, scratch):
     assert_same_rows(out.select("date", "listings", "booked_listings"), expected)
 
 
+def test_calendar_stream_keeps_a_row_per_listing_and_month(spark, scratch):
+    # Made-up calendar: two listings, every day of two months, some rows twice, and dates without a day.
+    rows = [(listing, f"2025-{m:02d}-{d:02d}", "f" if d % 2 else "t") for listing in (1, 2) for m in (3, 5) for d in range(1, 31)]
+    rows += [(1, "2025-03-02", "f"), (1, "2025-03-02", "f"), (3, "soon", "t"), (3, "2025-03-99", "f"), (3, "2025-03-05 ", "f")]
+    calendar = spark.createDataFrame(rows, "listing_id long, date string, available string")
+    for part, half in enumerate((calendar.where("listing_id = 1"), calendar.where("listing_id > 1"))):
+        half.coalesce(1).write.parquet(f"{scratch}/src/calendar_days.parquet/part{part}")
+    out = jobs.calendar_stream_bookings(spark, f"{scratch}/src", f"{scratch}/out", max_files_per_trigger=1)
+    expected = calendar.groupBy("date").agg(F.count_distinct("listing_id"), F.count_distinct(F.when(F.col("available") == "f", F.col("listing_id"))))
+    assert sorted(map(tuple, out.select("date", "listings", "booked_listings").collect())) == sorted(map(tuple, expected.collect()))
+    assert spark.read.format("statestore").load(f"{scratch}/out/_checkpoint").count() == 7
+
+
 def test_review_stream_dedup_and_late_rows(spark, scratch):
     src = sample("sf0.01")
     folder = _split_source(spark, src, "guest_reviews", f"{scratch}/src", 3, "id", reverse=True)
