@@ -3,17 +3,19 @@ preparation table, the review fact and the monthly revenue fact.
 
 Scale plan for the booking fact, the largest table:
 
-* the calendar is reduced to distinct (listing_id, date, available) first.
-  The aggregation is two-phase, and one multi-unit listing with many rows per
-  day collapses to at most two rows per day inside each map task, so the hot
-  listing disappears as a skew problem before any shuffle;
+* the calendar is reduced to one row per listing, availability state and
+  month first, with a bit for each day.  Repeats, and one multi-unit listing's
+  many rows per day, meet inside each map task, and a month travels as one row
+  through every shuffle;
 * everything else the fact needs (booking rules, host, location, listing
   version and every foreign key) is resolved on the listing-sized side,
   crossed with the two availability states, *before* the big join;
-* the one big join is then calendar x listing attributes on
+* the one big join is then months x listing attributes on
   (listing_id, available).  Adaptive execution broadcasts the listing side
   when its measured size is small and otherwise sort-merges it, splitting
-  skewed partitions.
+  skewed partitions;
+* months are dealt to the fact's folders and sorted there, and only the task
+  that writes a folder turns them into days.
 """
 
 from __future__ import annotations
@@ -34,14 +36,29 @@ from roomledger.plans.dims import (
     property_stage,
 )
 from roomledger.plans.warehouse import Warehouse, table_builder
+from roomledger.sources.store import materialise
+
+
+def by_month(days: DataFrame) -> DataFrame:
+    """Rows (listing_id, date, available) as one per listing, state and month: ``days`` has a bit for each day."""
+    bit = F.expr("shiftleft(1, day(date) - 1)")
+    return (days.where("date is not null").groupBy("listing_id", "available", F.trunc("date", "month").alias("first_day"))
+            .agg(F.bit_or(bit).alias("days")))
+
+
+def calendar_months(wh: Warehouse) -> DataFrame:
+    """The calendar's readable dates by month (see :func:`by_month`)."""
+    return by_month(wh.source("calendar_days").select("listing_id", parse_ymd("date").alias("date"), "available"))
 
 
 def calendar_triples(wh: Warehouse) -> DataFrame:
     """Distinct (listing_id, date, available) of calendar rows whose date parses."""
-    cal = wh.source("calendar_days")
-    return (cal.select("listing_id", parse_ymd("date").alias("date"), "available")
-            .filter(F.col("date").isNotNull())
-            .distinct())
+    days = calendar_months(wh).select("*", F.explode(F.sequence(F.lit(0), F.lit(30))).alias("n"))
+    return days.where(is_set("n")).select("listing_id", F.date_add("first_day", F.col("n")).alias("date"), "available")
+
+
+def is_set(n: str) -> Column:
+    return F.expr(f"(shiftright(days, {n}) & 1) = 1")
 
 
 def time_dim_small(wh: Warehouse) -> DataFrame:
@@ -86,8 +103,7 @@ def build_booking_fact(wh: Warehouse) -> DataFrame:
     # The listing side is written first, so the planner knows its real size:
     # small, it is broadcast and the calendar keeps its own partitioning;
     # large, the join sort-merges on (listing_id, available).
-    fact = in_booking_folders(booking_rows(wh, calendar_triples(wh), wh.table("listing_attributes")))
-    return fact.select(F.monotonically_increasing_id().alias("booking_id"), *fact.columns)
+    return booking_rows(wh, calendar_months(wh), wh.table("listing_attributes"))
 
 
 def with_month(wh: Warehouse, days: DataFrame) -> DataFrame:
@@ -96,11 +112,24 @@ def with_month(wh: Warehouse, days: DataFrame) -> DataFrame:
     return days.join(tdim, "date", "left").withColumn("year", F.coalesce("year", F.year("date")))
 
 
-def booking_rows(wh: Warehouse, days: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Booking facts, without their ids, of distinct (listing_id, date, available)."""
-    fact = with_month(wh, days.join(attributes, ["listing_id", "available"]))
-    return fact.withColumn("listing_bucket", listing_bucket()).select(
-        "listing_id", "date",
+def booking_rows(wh: Warehouse, months: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Booking facts of calendar days by month, as they are written: each folder by as many tasks as
+    its size asks for, however many read the calendar, and a listing's month in one run."""
+    months = materialise(months, wh.stage_path("calendar_months"))
+    # A few rows for each month of the calendar, and one for each day.
+    days = materialise(with_month(wh, months.select("first_day").distinct().select(
+        "first_day", F.explode(F.sequence("first_day", F.last_day("first_day"))).alias("date"))), wh.stage_path("days"))
+    years = days.select("first_day", "year").distinct()
+    rows = (months.join(attributes, ["listing_id", "available"]).join(F.broadcast(years), "first_day")
+            .withColumn("listing_bucket", listing_bucket()))
+    rows = rows.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "first_day")
+    # Numbered ahead of the join with the days, which keeps the order only where something depends on it.
+    rows = rows.withColumn("_run", F.monotonically_increasing_id())
+    day = days.select(F.col("first_day").alias("_first_day"), F.col("year").alias("_year"), "date", "time_id", "month_name")
+    fact = rows.join(F.broadcast(day), (F.col("first_day") == F.col("_first_day")) & (F.col("year") == F.col("_year"))
+                     & is_set("day(date) - 1"))
+    return fact.select(
+        (F.col("_run") * 32 + F.dayofmonth("date")).alias("booking_id"), "listing_id", "date",
         F.coalesce("time_id", F.date_format("date", "yyyyMMdd").cast("int")).alias("time_id"),
         "year", "listing_bucket", "month_name", F.dayofmonth("date").alias("day"),
         "available", "minimum_nights", "maximum_nights", "instant_bookable",
@@ -109,8 +138,7 @@ def booking_rows(wh: Warehouse, days: DataFrame, attributes: DataFrame) -> DataF
 
 
 def in_booking_folders(fact: DataFrame) -> DataFrame:
-    """Booking facts as they are written: each folder by as many tasks as its size asks for, however many read the
-    calendar.  Sorted by day inside each, so Parquet row-group statistics prune date windows on top of the folders."""
+    """Stored booking facts dealt to their folders again, each by as many tasks as its size asks for."""
     return fact.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "date")
 
 
@@ -123,16 +151,17 @@ BOOKING_FACT_COLUMNS = [
 def build_booking_prep(wh: Warehouse) -> DataFrame:
     """Calendar days with availability profile, location (nulls kept) and host key."""
     stage = property_stage(wh).select("listing_id", "available", "available_id")
-    days = calendar_triples(wh).join(time_dim_small(wh).select("date", "time_id"), "date")
     rows = listing_rows(wh)
     hosts = join_null_safe(listing_hosts(rows), wh.table("host_dim"), HOST_ATTRS)
     locations = listing_locations(wh)
     per_listing = (locations.join(hosts.select("id", "host_name", "host_key"), "id")
                    .withColumnRenamed("id", "listing_id"))
-    return (stage.join(days, ["listing_id", "available"]).join(per_listing, "listing_id")
-            .select("listing_id", "time_id", "available", "available_id", "country", "city",
-                    "neighborhood", "host_name", "host_key")
-            .distinct())
+    columns = ["available", "available_id", "country", "city", "neighborhood", "host_name", "host_key"]
+    # Distinct months have distinct days, so days are told apart last, where they need no shuffle.
+    months = (stage.join(calendar_months(wh), ["listing_id", "available"]).join(per_listing, "listing_id")
+              .select("listing_id", *columns, "first_day", "days").distinct())
+    days = time_dim_small(wh).select("time_id", "date", F.trunc("date", "month").alias("first_day"))
+    return months.join(F.broadcast(days), "first_day").where(is_set("day(date) - 1")).select("listing_id", "time_id", *columns)
 
 
 def distinct_reviews(wh: Warehouse) -> DataFrame:

@@ -11,6 +11,7 @@ from roomledger.plans.dims import PROFILE_ATTRS, listing_profiles, listing_rows
 from roomledger.plans.facts import (
     REV_FACT_COLUMNS,
     booking_rows,
+    by_month,
     in_booking_folders,
     listing_attributes,
     monthly_revenue,
@@ -66,7 +67,7 @@ def _refresh(wh: Warehouse, scrape: DataFrame) -> DataFrame:
     gone = removed.select(*[F.col(c).alias(f"gone_{c}") for c in removed.columns])
     kept = facts.join(gone, (F.col("listing_id") == F.col("gone_listing_id")) & (F.col("date") == F.col("gone_date"))
                       & F.col("available").eqNullSafe(F.col("gone_available")), "left_anti")
-    fresh = next_keys(booking_rows(wh, added, wh.read_aside(new["listing_attributes"])), facts, "booking_id",
+    fresh = next_keys(booking_rows(wh, by_month(added), wh.read_aside(new["listing_attributes"])), facts, "booking_id",
                       wh.stage_path("booked_days"))
     new["booking_fact"] = wh.write_aside("booking_fact", in_booking_folders(kept.unionByName(fresh.select(*facts.columns))))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from roomledger import reports
+from roomledger.plans.facts import calendar_months, calendar_triples
 from roomledger.plans.warehouse import Warehouse
 from tests.conftest import sample
 from tests.oracle import assert_same_rows, duck
@@ -52,3 +53,15 @@ def test_booking_preparation(spark, folder):
             .join(wh.table("property_available").drop("available"), "available_id").join(wh.table("time_dim").select("time_id", "date"), "time_id"))
     expected = duck(sample(folder)).execute(PREPARED).df()
     assert_same_rows(rows.select(*expected.columns), expected)
+
+
+def test_a_month_of_a_listing_is_one_row_until_it_is_written(spark, scratch):
+    # Made-up calendar: every day of 2024, twice, and a date that is none.
+    days = spark.sql("SELECT 7L AS listing_id, cast(explode(sequence(date'2024-01-01', date'2024-12-31')) AS string) AS date, 'f' AS available")
+    calendar = days.union(days).union(days.limit(1).selectExpr("listing_id", "'2024-02-30'", "available"))
+    calendar.write.parquet(f"{scratch}/calendar_days.parquet")
+    wh = Warehouse(spark, scratch)
+    plan = calendar_triples(wh)
+    assert sorted(str(r.date) for r in plan.collect()) == sorted(r.date for r in days.collect())
+    shuffled = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(shuffled) == 1 and "first_day" in plan._jdf.queryExecution().optimizedPlan().toString() and calendar_months(wh).count() == 12
