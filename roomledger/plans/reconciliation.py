@@ -20,10 +20,12 @@ def _fates(source: str, rows: DataFrame, n: Column, fate: Column) -> DataFrame:
 
 def calendar_fates(wh: Warehouse) -> DataFrame:
     """(source, fate, rows, fact_rows) of the calendar; rows are counted per listing before they meet anything else."""
-    days = (wh.source("calendar_days").groupBy("listing_id", parse_ymd("date").alias("date"), "available").agg(F.count("*").alias("n"))
-            .groupBy("listing_id", "available").agg(
-                F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("bad_date"),
-                F.count("date").alias("kept"), F.sum(F.when(F.col("date").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeat")))
+    rows = wh.source("calendar_days").select("listing_id", "available", parse_ymd("date").alias("date"))
+    months = (rows.groupBy("listing_id", "available", F.trunc("date", "month").alias("month"))
+              .agg(F.count("*").alias("n"), F.bit_count(F.bit_or(F.expr("shiftleft(1, day(date) - 1)"))).alias("kept")))
+    days = months.groupBy("listing_id", "available").agg(
+        F.sum(F.when(F.col("month").isNull(), F.col("n")).otherwise(0)).alias("bad_date"), F.sum(F.coalesce("kept", F.lit(0))).alias("kept"),
+        F.sum(F.when(F.col("month").isNotNull(), F.col("n") - F.col("kept")).otherwise(0)).alias("repeat"))
     listings = listing_rows(wh).select(F.col("id").alias("listing_id"), F.lit(True).alias("known")).distinct()
     placed = known_places(wh).select(F.col("id").alias("listing_id"), F.lit(True).alias("placed")).distinct()
     makes = wh.table("listing_attributes").groupBy("listing_id", "available").agg(F.count("*").alias("makes"))
