@@ -57,11 +57,10 @@ def test_booking_preparation(spark, folder):
 
 def test_a_month_of_a_listing_is_one_row_until_it_is_written(spark, scratch):
     # Made-up calendar: every day of 2024, twice, and a date that is none.
-    days = spark.sql("SELECT 7L AS listing_id, cast(explode(sequence(date'2024-01-01', date'2024-12-31')) AS string) AS date, 'f' AS available")
+    days = spark.range(366).selectExpr("7L AS listing_id", "cast(date_add(date'2024-01-01', cast(id AS int)) AS string) AS date", "'f' AS available")
     calendar = days.union(days).union(days.limit(1).selectExpr("listing_id", "'2024-02-30'", "available"))
     calendar.write.parquet(f"{scratch}/calendar_days.parquet")
     wh = Warehouse(spark, scratch)
-    plan = calendar_triples(wh)
-    assert sorted(str(r.date) for r in plan.collect()) == sorted(r.date for r in days.collect())
-    shuffled = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
-    assert len(shuffled) == 1 and "first_day" in plan._jdf.queryExecution().optimizedPlan().toString() and calendar_months(wh).count() == 12
+    assert sorted(str(r.date) for r in calendar_triples(wh).collect()) == sorted(r.date for r in days.collect())
+    aggregated = [line for line in calendar_triples(wh)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert len(aggregated) == 1 and "first_day" in aggregated[0] and calendar_months(wh).count() == 12
