@@ -194,25 +194,36 @@ def versioned_apply(target: DataFrame, feed: DataFrame, key: str, tracked: list[
 
 def versions_by_date(target: DataFrame, feed: DataFrame, key: str, tracked: list[str], key_col: str, stage_path: str,
                      everything: DataFrame) -> DataFrame:
-    """The versions of ``target`` after the feed, from which :func:`as_of` tells those after each of its dates.
+    """The versions of ``target`` after the feed, from which :func:`states_by_date` tells those after each of its dates.
 
     ``everything`` is the whole dimension, so that new keys exceed all there are.  The feed must be newer than what
     ``target`` has had applied.
     """
-    marked = target.withColumn("_until", F.when(F.col("current_flag") == CURRENT, F.col("expire_date")))
+    marked = target.withColumn("_was_until", F.when(F.col("current_flag") == CURRENT, F.col("expire_date")))
     folded = materialise(fold_versions(marked, checked_feed(feed, key, tracked), key, tracked, key_col), f"{stage_path}-fold")
     fresh = next_keys(folded.where(F.col(key_col).isNull()), everything, key_col, f"{stage_path}-keys", [F.col("effective_date")])
     return (folded.where(F.col(key_col).isNotNull()).withColumn("_new", F.lit(False))
             .unionByName(fresh.withColumn("_new", F.lit(True))))
 
 
-def as_of(versions: DataFrame, day: Column) -> DataFrame:
-    """Rows of :func:`versions_by_date` as they were once the feed was applied up to ``day``."""
-    still = ((F.col("current_flag") == EXPIRED) & (F.col("_new") | F.col("_until").isNotNull())
-             & (F.col("expire_date") >= day))
-    return versions.where(~F.col("_new") | (F.col("effective_date") <= day)).withColumns({
-        "current_flag": F.when(still, F.lit(CURRENT)).otherwise(F.col("current_flag")),
-        "expire_date": F.when(still, F.coalesce("_until", F.lit(FAR_FUTURE))).otherwise(F.col("expire_date"))})
+def states_by_date(versions: DataFrame) -> DataFrame:
+    """Rows of :func:`versions_by_date` in each state they have had, from date ``_since`` until ahead of date ``_until``.
+
+    A null sets no bound.  A version that the feed has made expire has two states: before, it was current.
+    """
+    ended = (F.col("current_flag") == EXPIRED) & (F.col("_new") | F.col("_was_until").isNotNull())
+    begun = F.when(F.col("_new"), F.col("effective_date"))
+    change = F.date_add("expire_date", 1)
+    no_date = F.lit(None).cast("date")
+
+    def state(flag: Column, expire: Column, since: Column, until: Column) -> Column:
+        return F.struct(flag.alias("current_flag"), expire.alias("expire_date"), since.alias("_since"), until.alias("_until"))
+
+    last = state(F.col("current_flag"), F.col("expire_date"), F.when(ended, change).otherwise(begun), no_date)
+    earlier = state(F.lit(CURRENT), F.coalesce("_was_until", F.lit(FAR_FUTURE)), begun, change)
+    states = F.when(ended, F.array(earlier, last)).otherwise(F.array(last))
+    same = [c for c in versions.columns if c not in ("current_flag", "expire_date")]
+    return versions.select(*same, F.inline(states))
 
 
 def corrected_history(history: DataFrame, first: DataFrame, feed: DataFrame, corrections: DataFrame, key: str,

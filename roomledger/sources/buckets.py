@@ -2,8 +2,8 @@
 
 Each batch writes the buckets it changes to a new folder, and then a small record that names the current folder of every
 bucket.  Readers follow the newest record, so a batch counts wholly or not at all, and a stopped run goes on after the
-last one.  The other buckets' files stay as they are.  Many small batches can be written by one job; each still has
-folders and a record of its own.
+last one.  The other buckets' files stay as they are.  Many small batches can be written by one job: each has a record of
+its own, and they share folders, in which every row names the batches it holds for.
 """
 
 from __future__ import annotations
@@ -50,45 +50,44 @@ class BucketedTable:
             return None
         schema = StructType.fromJson(json.loads(found[0]["schema"]))
         folders = [f for i, f in enumerate(found[0]["folders"]) if f and (only is None or i in only)]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if "_since" not in schema.names:
+            return rows
+        number = found[0]["number"]
+        return rows.where(f"(_since is null or _since <= {number}) and (_until is null or _until > {number})").drop("_since", "_until")
 
     def write(self, number: int, rows: DataFrame, only: set[int] | None = None, digest: str = "") -> None:
         """Record batch ``number``, after which ``rows`` are all there is in the buckets ``only`` (or in the table)."""
         before = self.records(f"number < {number}")
         folders = list(before[0]["folders"]) if before and only is not None else [None] * self._buckets
-        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
-        dealt = rows.withColumn("_bucket", self.bucket())
-        dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
-        found = self._written(path, dealt.schema).get(None, {})
+        found = self._write_buckets(number, rows)
         for bucket in range(self._buckets) if only is None else only:
             folders[bucket] = found.get(bucket)
         self._record([(number, digest, rows.schema.json(), folders)])
 
     def write_batches(self, rows: DataFrame, batches: dict[int, tuple[set[int], str]]) -> None:
-        """Record several batches, given in order with the buckets and the digest of each.
+        """Record several batches, given with the buckets and the digest of each.
 
-        ``rows`` name their batch in ``_batch`` and their bucket in ``_bucket``; they are all there is in the batch's
-        buckets after it.
+        ``rows`` are all there is in these buckets after any of the batches: each holds from batch ``_since`` until ahead
+        of batch ``_until``, where null sets no bound.  So a row that many batches leave as it is is written once.
         """
-        first, schema = min(batches), rows.drop("_batch", "_bucket").schema.json()
+        first = min(batches)
         before = self.records(f"number < {first}")
         folders = list(before[0]["folders"]) if before else [None] * self._buckets
-        path = f"{self.folder}/{first:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy("_batch", "_bucket").parquet(path)
-        written, records = self._written(path, rows.schema), []
+        written, records = self._write_buckets(first, rows), []
         for number, (only, digest) in sorted(batches.items()):
             for bucket in only:
-                folders[bucket] = written.get(number, {}).get(bucket)
-            records.append((number, digest, schema, list(folders)))
+                folders[bucket] = written.get(bucket)
+            records.append((number, digest, rows.schema.json(), list(folders)))
         self._record(records)
 
-    def _written(self, path: str, schema: StructType) -> dict[int | None, dict[int, str]]:
-        """The folder of each bucket under ``path``, by batch where it holds several."""
-        found: dict[int | None, dict[int, str]] = {}
-        for file in self.spark.read.schema(schema).parquet(path).inputFiles():
-            if m := re.match(r"(.*?(?:/_batch=(\d+))?/_bucket=(\d+))/", file):
-                found.setdefault(int(m[2]) if m[2] else None, {})[int(m[3])] = m[1]
-        return found
+    def _write_buckets(self, number: int, rows: DataFrame) -> dict[int, str]:
+        """Write ``rows`` to a new folder, and return the part of it that holds each bucket."""
+        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        dealt = rows.withColumn("_bucket", self.bucket())
+        dealt.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+        files = self.spark.read.schema(dealt.schema).parquet(path).inputFiles()
+        return {int(m[2]): m[1] for file in files if (m := re.match(r"(.*?/_bucket=(\d+))/", file))}
 
     def _record(self, records: list[tuple]) -> None:
         record = self.spark.createDataFrame(records, _RECORD)

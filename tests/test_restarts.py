@@ -130,3 +130,5 @@ def test_many_feed_dates_take_few_jobs_and_keep_each_version(spark, scratch):
         assert _rows(stored, columns) == [r for r in _rows(expected, columns) if r[0] in named]
         assert named == {n % 3 for n, d in enumerate(days) if d <= day} or named == {0, 1, 2}
     assert _rows(final, columns) == _rows(expected, columns)
+    folders = {folder for record in BucketedTable(spark, scratch, ["listing_id"]).records() for folder in record["folders"] if folder}
+    assert len(folders) <= 3  # one for each bucket that has a listing, not one for each date
