@@ -26,3 +26,10 @@ def test_words_are_found_once_and_counted_for_each_place(spark):
     assert sorted(map(tuple, words.collect())) == [
         ("V", "North", "canal", 3, 3, 1.0, 1), ("V", "North", "quiet", 1, 1, 1.0, 1), ("V", "South", "tram", 2, 2, 1.0, 1)]
     assert _plan(words, "optimizedPlan").count("regexp_extract_all") == 1
+
+
+def test_new_reviews_are_staged_without_comments(spark, scratch):
+    wh = Warehouse(spark, sample("sf0.001"), scratch)
+    assert append_new_reviews(wh, distinct_reviews(wh), f"{scratch}/fact") > 0
+    staged, = glob.glob(f"{scratch.removeprefix('file:')}/_stage/review_run-*")
+    assert "comments" not in spark.read.parquet(staged).columns
