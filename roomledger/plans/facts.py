@@ -150,16 +150,16 @@ BOOKING_FACT_COLUMNS = [
 @table_builder("booking_prep")
 def build_booking_prep(wh: Warehouse) -> DataFrame:
     """Calendar days with availability profile, location (nulls kept) and host key."""
-    stage = property_stage(wh).select("listing_id", "available", "available_id")
+    stage = property_stage(wh).select("listing_id", "available", "available_id").distinct()
     rows = listing_rows(wh)
     hosts = join_null_safe(listing_hosts(rows), wh.table("host_dim"), HOST_ATTRS)
     locations = listing_locations(wh)
     per_listing = (locations.join(hosts.select("id", "host_name", "host_key"), "id")
-                   .withColumnRenamed("id", "listing_id"))
+                   .withColumnRenamed("id", "listing_id").distinct())
     columns = ["available", "available_id", "country", "city", "neighborhood", "host_name", "host_key"]
-    # Distinct months have distinct days, so days are told apart last, where they need no shuffle.
+    # Each side holds a row once, and so does their join: the calendar's months needn't be told apart again.
     months = (stage.join(calendar_months(wh), ["listing_id", "available"]).join(per_listing, "listing_id")
-              .select("listing_id", *columns, "first_day", "days").distinct())
+              .select("listing_id", *columns, "first_day", "days"))
     days = time_dim_small(wh).select("time_id", "date", F.trunc("date", "month").alias("first_day"))
     return months.join(F.broadcast(days), "first_day").where(is_set("day(date) - 1")).select("listing_id", "time_id", *columns)
 

@@ -33,3 +33,10 @@ def test_new_reviews_are_staged_without_comments(spark, scratch):
     assert append_new_reviews(wh, distinct_reviews(wh), f"{scratch}/fact") > 0
     staged, = glob.glob(f"{scratch.removeprefix('file:')}/_stage/review_run-*")
     assert "comments" not in spark.read.parquet(staged).columns
+
+
+def test_booking_preparation_does_not_aggregate_after_joining_the_calendar(spark, scratch):
+    prep = build_booking_prep(Warehouse(spark, sample("sf0.001"), scratch))
+    plan = _plan(prep, "optimizedPlan")
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert prep.count() == prep.distinct().count() > 0
