@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomledger.operators.relational import join_null_safe
 from roomledger.plans.warehouse import Warehouse, table_builder
 from roomledger.sources.ingest import conform_reviews
+from roomledger.sources.store import materialise
 
 PERSONAL = ["reviewer_id", "reviewer_name", "comments"]
 
@@ -24,7 +25,7 @@ def build_quarantined_reviews(wh: Warehouse) -> DataFrame:
 
 def _said() -> Column:
     """A digest of name and comment, so that long comments needn't be shuffled to find a reviewer row."""
-    return F.sha2(F.to_json(F.struct("reviewer_name", "comments")), 256).alias("said")
+    return F.unhex(F.sha2(F.to_json(F.struct("reviewer_name", "comments")), 256)).alias("said")
 
 
 def keyed_review_fact(wh: Warehouse) -> DataFrame:
@@ -45,14 +46,16 @@ def erase_guests(wh: Warehouse, guests: DataFrame) -> list[str]:
     object wrote and that hold the old values are deleted.  Returns the folders of earlier sessions that still hold
     them: those are for whoever keeps the storage to delete, once no reader has them open.
     """
-    asked = guests.select("reviewer_id").where("reviewer_id is not null").distinct().withColumn("asked", F.lit(True))
     tables = {name: wh.table(name) for name in ("reviews", "quarantined_reviews", "reviewer_dim")}
     tables["review_fact"] = keyed_review_fact(wh)
     new = {}
-    for name, rows in tables.items():
-        marked = rows.join(asked, "reviewer_id", "left")
-        new[name] = wh.write_aside(name, marked.select(*[
-            F.when(F.col("asked").isNull(), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns]))
+    with wh.staging():
+        # Written first, so the planner knows how few they are and needn't shuffle every comment to find theirs.
+        asked = materialise(guests.select("reviewer_id").where("reviewer_id is not null").distinct(), wh.stage_path("asked"))
+        for name, rows in tables.items():
+            marked = rows.join(asked.withColumn("asked", F.lit(True)), "reviewer_id", "left")
+            new[name] = wh.write_aside(name, marked.select(*[
+                F.when(F.col("asked").isNull(), F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns]))
     return wh.replace(new)
 
 

@@ -40,3 +40,26 @@ def test_booking_preparation_does_not_aggregate_after_joining_the_calendar(spark
     plan = _plan(prep, "optimizedPlan")
     assert plan.index("Join") < plan.index("Aggregate")
     assert prep.count() == prep.distinct().count() > 0
+
+
+def test_reviews_are_not_shuffled_to_find_erased_guests(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, sample("sf0.01"), scratch)
+    plans, write = {}, wh.write_aside
+
+    def watched(name, df):
+        plans[name] = _plan(df)
+        return write(name, df)
+
+    guests = wh.source("guest_reviews").where(F.col("reviewer_id") % 100 == 0)
+    for name in ("reviews", "quarantined_reviews", "reviewer_dim", "review_fact"):
+        wh.table(name)
+    monkeypatch.setattr(wh, "write_aside", watched)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "8k")  # less than the reviews' ids take, more than those of the guests who ask
+    try:
+        erase_guests(wh, guests)
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plans["reviews"] and "SortMergeJoin" not in plans["reviews"]
+    assert not glob.glob(f"{scratch.removeprefix('file:')}/_stage/asked-*")
