@@ -142,6 +142,33 @@ def in_booking_folders(fact: DataFrame) -> DataFrame:
     return fact.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "date")
 
 
+def facts_by_month(fact: DataFrame) -> DataFrame:
+    """Stored booking facts with those of a month that differ only by the day as one row: ``days`` has a bit for each.
+
+    Ids count up with the day within a listing's month, so what is left of them without the day is equal there.  Facts
+    with other ids stay rows of their own.
+    """
+    day = F.dayofmonth("date")
+    same = [c for c in fact.columns if c not in ("booking_id", "date", "time_id", "day")]
+    return (fact.groupBy(*same, F.trunc("date", "month").alias("first_day"), (F.col("booking_id") - day).alias("_id_before"),
+                         (F.col("time_id") - day).alias("_time_before"))
+            .agg(F.bit_or(F.expr("shiftleft(1, day(date) - 1)")).alias("days")))
+
+
+def facts_by_day(months: DataFrame) -> DataFrame:
+    """The facts that :func:`facts_by_month` has put together, sorted by folder as months, which are far fewer rows."""
+    rows = months.hint("rebalance", "year", "listing_bucket").sortWithinPartitions("year", "listing_bucket", "first_day")
+    # The order is kept only where something depends on it, here the number.
+    rows = rows.withColumn("_run", F.monotonically_increasing_id())
+    lengths = months.sparkSession.range(28, 32).select(
+        F.col("id").cast("int").alias("_length"), F.explode(F.sequence(F.lit(1), F.col("id").cast("int"))).alias("day"))
+    rows = rows.join(F.broadcast(lengths), (F.dayofmonth(F.last_day("first_day")) == F.col("_length")) & is_set("day - 1")
+                     & (F.col("_run") >= 0))
+    return (rows.withColumns({"booking_id": F.col("_id_before") + F.col("day"), "time_id": F.col("_time_before") + F.col("day"),
+                              "date": F.date_add("first_day", F.col("day") - 1)})
+            .drop("_id_before", "_time_before", "_length", "_run", "first_day", "days"))
+
+
 BOOKING_FACT_COLUMNS = [
     "booking_id", "listing_id", "date", "available", "minimum_nights", "maximum_nights", "instant_bookable",
     *HOST_ATTRS, "country", "city", "neighborhood", "sale_total"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.keys import with_dense_key
+from roomledger.plans.facts import facts_by_day, facts_by_month
 from roomledger.plans.warehouse import Warehouse
 
 FACTS = {"booking": "booking_fact", "review": "review_fact"}
@@ -23,10 +24,14 @@ def swap_listing_keys(wh: Warehouse) -> None:
         old.withColumnRenamed("listing_dim_id", "_old"), "listing_dim_id", wh.stage_path("listing_keys"), order))
     keys = wh.read_aside(keyed).select(F.col("_old").alias("listing_dim_id"), F.col("listing_dim_id").alias("_new"))
     new = {"listing_dim": wh.write_aside("listing_dim", wh.read_aside(keyed).select(*old.columns))}
-    for name in FACTS.values():
-        fact = wh.table(name)
-        moved = fact.join(keys, "listing_dim_id", "left").withColumn("listing_dim_id", F.col("_new"))
-        new[name] = wh.write_aside(name, moved.select(*fact.columns))
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.join(keys, "listing_dim_id", "left").withColumn("listing_dim_id", F.col("_new")).drop("_new")
+
+    bookings, reviews = wh.table("booking_fact"), wh.table("review_fact")
+    # By month, as days would each be sorted again by the folder they come from.
+    new["booking_fact"] = wh.write_aside("booking_fact", facts_by_day(moved(facts_by_month(bookings))).select(*bookings.columns))
+    new["review_fact"] = wh.write_aside("review_fact", moved(reviews).select(*reviews.columns))
     wh.replace(new)
 
 

@@ -1,9 +1,10 @@
 """Both booking builds, row by row, against an independent SQL statement; keys are compared by what they point at."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomledger import reports
-from roomledger.plans.facts import calendar_months, calendar_triples
+from roomledger.plans.facts import calendar_months, calendar_triples, facts_by_day, facts_by_month
 from roomledger.plans.warehouse import Warehouse
 from tests.conftest import sample
 from tests.oracle import assert_same_rows, duck
@@ -64,3 +65,18 @@ def test_a_month_of_a_listing_is_one_row_until_it_is_written(spark, scratch):
     assert sorted(str(r.date) for r in calendar_triples(wh).collect()) == sorted(r.date for r in days.collect())
     aggregated = [line for line in calendar_triples(wh)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
     assert len(aggregated) == 1 and "first_day" in aggregated[0] and calendar_months(wh).count() == 12
+
+
+def test_stored_facts_become_months_and_days_again(spark):
+    wh = Warehouse.shared(spark, sample("sf0.001"))
+    built = wh.table("booking_fact")
+    # Made-up ids that do not count up with the day, as facts loaded late have.
+    late = built.where("day % 3 = 0").withColumn("booking_id", -F.xxhash64("booking_id", "date"))
+    facts = built.unionByName(late)
+    months = facts_by_month(facts)
+    runs = built.selectExpr("booking_id - day").distinct().count()
+    assert facts_by_month(built).count() == runs < built.count() / 10
+    assert facts_by_day(months).select(*facts.columns).exceptAll(facts).isEmpty()
+    assert facts.exceptAll(facts_by_day(months).select(*facts.columns)).isEmpty()
+    plan = facts_by_day(months)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Sort [year")  # months are sorted, not days
