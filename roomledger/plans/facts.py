@@ -184,8 +184,10 @@ def build_booking_prep(wh: Warehouse) -> DataFrame:
     per_listing = (locations.join(hosts.select("id", "host_name", "host_key"), "id")
                    .withColumnRenamed("id", "listing_id").distinct())
     columns = ["available", "available_id", "country", "city", "neighborhood", "host_name", "host_key"]
-    # Each side holds a row once, and so does their join: the calendar's months needn't be told apart again.
-    months = (stage.join(calendar_months(wh), ["listing_id", "available"]).join(per_listing, "listing_id")
+    # Each side holds a row once, and so does their join: the calendar's months needn't be told apart again.  The listing
+    # side is written first, so that the months' tasks hold nothing but their one join.
+    listings = materialise(stage.join(per_listing, "listing_id"), wh.stage_path("prep_listings"))
+    months = (calendar_months(wh).join(listings, ["listing_id", "available"])
               .select("listing_id", *columns, "first_day", "days"))
     days = time_dim_small(wh).select("time_id", "date", F.trunc("date", "month").alias("first_day"))
     return months.join(F.broadcast(days), "first_day").where(is_set("day(date) - 1")).select("listing_id", "time_id", *columns)

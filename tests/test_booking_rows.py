@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger import reports
-from roomledger.plans.facts import calendar_months, calendar_triples, facts_by_day, facts_by_month
+from roomledger.plans.facts import build_booking_prep, calendar_months, calendar_triples, facts_by_day, facts_by_month
 from roomledger.plans.warehouse import Warehouse
 from tests.conftest import sample
 from tests.oracle import assert_same_rows, duck
@@ -80,3 +80,10 @@ def test_stored_facts_become_months_and_days_again(spark):
     assert facts.exceptAll(facts_by_day(months).select(*facts.columns)).isEmpty()
     plan = facts_by_day(months)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Sort [year")  # months are sorted, not days
+
+
+def test_the_calendar_meets_the_listings_in_one_join(spark):
+    wh = Warehouse.shared(spark, sample("sf0.001"))
+    with wh.staging():
+        plan = build_booking_prep(wh)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2  # the other is with the days
