@@ -148,10 +148,10 @@ def facts_by_month(fact: DataFrame) -> DataFrame:
     Ids count up with the day within a listing's month, so what is left of them without the day is equal there.  Facts
     with other ids stay rows of their own.
     """
-    day = F.dayofmonth("date")
     same = [c for c in fact.columns if c not in ("booking_id", "date", "time_id", "day")]
-    return (fact.groupBy(*same, F.trunc("date", "month").alias("first_day"), (F.col("booking_id") - day).alias("_id_before"),
-                         (F.col("time_id") - day).alias("_time_before"))
+    before = [(F.col(c) - F.dayofmonth("date")).alias(name)
+              for c, name in (("booking_id", "_id_before"), ("time_id", "_time_before")) if c in fact.columns]
+    return (fact.groupBy(*same, F.trunc("date", "month").alias("first_day"), *before)
             .agg(F.bit_or(F.expr("shiftleft(1, day(date) - 1)")).alias("days")))
 
 

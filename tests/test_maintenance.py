@@ -118,6 +118,28 @@ def test_facts_with_validity_on_hand_rows(spark):
     assert by_id[3].effective_date is None  # a fact whose version is missing stays, with no range
 
 
+def test_facts_with_validity_are_sorted_in_parts_of_bounded_size(spark):
+    # Made up: 4,000 listings with a fact for each day of a year, every other listing's version missing.
+    facts = spark.range(4000 * 365).selectExpr(
+        "id as booking_id", "id div 365 as listing_id", "date_add(date'2025-03-01', cast(id % 365 as int)) as date",
+        "'f' as available", "80 as sale_total", "id div 365 as listing_dim_id")
+    history = spark.range(0, 4000, 2).selectExpr(
+        "id as listing_dim_id", "date'2025-03-01' as effective_date", "date'9999-12-31' as expire_date", "'Current' as current_flag")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        out = maintenance.facts_with_validity(facts, history)
+        parts = (out.withColumn("part", F.spark_partition_id()).groupBy("part")
+                 .agg(F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")).orderBy("part").collect())
+        plain = facts.join(history, "listing_dim_id", "left").select(out.columns)
+        digest = [F.count("*"), F.sum(F.xxhash64(*out.columns).cast("decimal(38,0)"))]
+        assert out.agg(*digest).first() == plain.agg(*digest).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert max(p.n for p in parts) < 1_000_000
+    assert all(newer.first >= older.last for newer, older in zip(parts, parts[1:]))
+
+
 def test_fact_check_covers_every_fact(spark):
     src = sample("sf0.01")
     wh = Warehouse.shared(spark, src)
